@@ -94,17 +94,12 @@ def standard_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return scaler_stage(stats).transform(df)
 
 
-def extract_stage(cols: Sequence[str], keep: Sequence[str]) -> SQLTransformer:
-    """Select the key columns and a subset of features, as a Spark ML stage."""
-    sel = ", ".join(f"`{c}`" for c in [*keep, *cols])
-    return SQLTransformer(statement=f"SELECT {sel} FROM __THIS__")
-
-
-def fit_extract_scale(df: DataFrame, cols: Sequence[str], keep: Sequence[str],
-                      out: dict[str, str]) -> PipelineModel:
-    """Fit the extract-then-scale chain on ``df`` and return it as one fitted model."""
-    extract = extract_stage(cols, keep)
-    stats = fit_scaler(extract.transform(df), cols)
-    scale = scaler_stage(stats, out)
-    drop = SQLTransformer(statement="SELECT " + ", ".join(f"`{c}`" for c in [*keep, *out.values()]) + " FROM __THIS__")
-    return PipelineModel(stages=[extract, scale, drop])
+def fit_extract_scale(df: DataFrame, cols: Sequence[str], out: dict[str, str]) -> PipelineModel:
+    """Fit the extract-then-scale chain on ``df`` and return it as one fitted model.
+
+    The chain reads only the extracted columns ``cols`` and appends their
+    scaled values under the names in ``out``; other columns (row keys) pass
+    through, so the same fitted chain applies to any table with those columns.
+    """
+    stats = fit_scaler(df.select(*cols), cols)
+    return PipelineModel(stages=[scaler_stage(stats, out)])
