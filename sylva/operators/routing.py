@@ -99,7 +99,7 @@ def route_requests(requests: DataFrame, timeline: DataFrame, t: str = "received_
 
 
 def ab_assign(requests: DataFrame, ab_tests: DataFrame, key: str = "request_id", t: str = "received_at",
-              seed: str = "ab") -> DataFrame:
+              seed: str = "ab", how: str = "inner") -> DataFrame:
     """Requests under an A/B test with ``test_name``, ``arm`` and the arm's ``ab_model``/``ab_version``.
 
     A request is under a test when the test's app matches exactly and
@@ -110,10 +110,10 @@ def ab_assign(requests: DataFrame, ab_tests: DataFrame, key: str = "request_id",
     tests = small_side(ab_tests.withColumnRenamed("app_name", "_app"))
     cond = ((F.col("app_name") == F.col("_app")) & (F.col("started_at") <= F.col(t))
             & (F.col("ended_at").isNull() | (F.col(t) < F.col("ended_at"))))
-    joined = requests.join(tests, cond, "inner")
+    joined = requests.join(tests, cond, how)
     is_a = hashed_uniform(seed, F.col(key)) < F.col("ratio_a")
     return joined.withColumns({
-        "arm": F.when(is_a, F.lit("A")).otherwise(F.lit("B")),
+        "arm": F.when(F.col("test_name").isNull(), F.lit(None)).when(is_a, F.lit("A")).otherwise(F.lit("B")),
         "ab_model": F.when(is_a, F.col("model_a")).otherwise(F.col("model_b")),
         "ab_version": F.when(is_a, F.col("version_a")).otherwise(F.col("version_b")).cast("int"),
     }).drop("_app", "model_a", "model_b", "version_a", "version_b", "started_at", "ended_at", "ratio_a")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sylva.operators import cleaning, forest_tables, metrics, registry
 from sylva.operators.forest import Forest, load_forest, load_forests, score_forest, votes_column, score_columns
 from sylva.operators.portable import export_forests, load_exported_forests
-from sylva.sources.storage import merge_by_key, work_path, write_snapshot
+from sylva.sources.storage import merge_by_key, job_path, write_snapshot
 from sylva.sources.tables import read_table
 
 SCORED = ("votes", "probability", "prediction", "predicted_label")
@@ -87,14 +87,14 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_portable_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forest version as plain files: one rule per leaf plus the signature."""
-    out = work_path(spark, "portable_forests")
+    out = job_path(spark, data_dir, "portable_forests")
     return export_forests(read_table(spark, data_dir, "forest_nodes"),
                           read_table(spark, data_dir, "model_versions"), out)
 
 
 def score_portable_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed specimen scored by every forest version, from the exported plain files alone."""
-    out = work_path(spark, "portable_forests")
+    out = job_path(spark, data_dir, "portable_forests")
     export_forests(read_table(spark, data_dir, "forest_nodes"), read_table(spark, data_dir, "model_versions"), out)
     forests = load_exported_forests(spark, out)
     rows = _featured(spark, data_dir).select("specimen_id", *cleaning.FEATURES)
@@ -173,13 +173,13 @@ def predict_unlabelled_specimens(spark: SparkSession, data_dir: str) -> DataFram
         confidence = F.when(hit, F.array_max(cols["probability"])).otherwise(confidence)
     predictions = rows.select("specimen_id", "model_version", label.alias("predicted_label"),
                               confidence.alias("confidence"))
-    return write_snapshot(spark, work_path(spark, "tables", "unlabelled_predictions"), predictions)
+    return write_snapshot(spark, job_path(spark, data_dir, "tables", "unlabelled_predictions"), predictions)
 
 
 def upsert_model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the model version log into the current registry table, one row per version."""
     log = read_table(spark, data_dir, "model_versions").drop("input_type", "model_uri")
-    merged = merge_by_key(spark, work_path(spark, "tables", "model_registry"), log,
+    merged = merge_by_key(spark, job_path(spark, data_dir, "tables", "model_registry"), log,
                           ["model_name", "version"], "updated_at")
     return merged.select("model_name", "version", "kind", "feature_names", "class_labels", "run_id",
                          "deployed_at", "stopped_at", "updated_at", F.col("stopped_at").isNull().alias("is_live"))
@@ -203,3 +203,11 @@ def model_run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("status").alias("run_status"), "experiment_id", "holdout_error",
         F.when(F.col("end_time").isNotNull(), F.col("deployed_at") >= ended).alias("deployed_after_run"),
     )
+
+
+# SQL statements of what some of these jobs return, over views named after the tables.
+ARGMAX_CLASS_SQL = (
+    "SELECT DISTINCT model_name, version, tree_id, node_id, "
+    "CAST(CASE WHEN len(class_counts) > 0 THEN list_position(class_counts, list_max(class_counts)) - 1 END "
+    "AS INTEGER) AS class_index FROM forest_nodes WHERE feature IS NULL"
+)

@@ -12,8 +12,9 @@ from sylva.functions.vectors import vector_sum
 from sylva.operators import cleaning, features, payloads, routing
 from sylva.operators.batch_model import apply_batch_model as run_batch_model
 from sylva.operators.cleaning import FEATURES
-from sylva.operators.forest import load_forest, load_forests, predicted_label_column, score_forest
-from sylva.sources.storage import work_path, write_snapshot
+from sylva.operators.forest import load_forest, predicted_label_column, score_forest
+from sylva.operators.server import REPLY_COLUMNS, Server
+from sylva.sources.storage import job_path, write_snapshot
 from sylva.sources.tables import read_table
 
 # The sum model's application; every other application sends four values per row.
@@ -131,7 +132,7 @@ def fit_transform_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_rows = fit_rows.where(F.col("petal_length").isNotNull() & F.col("petal_width").isNotNull())
     chain = features.fit_extract_scale(fit_rows, cols, {"petal_length": "scaled_length",
                                                         "petal_width": "scaled_width"})
-    path = work_path(spark, "models", "petal_scaler")
+    path = job_path(spark, data_dir, "models", "petal_scaler")
     chain.write().overwrite().save(path)
     kept = PipelineModel.load(path)
     scaled = kept.transform(bound_rows(spark, data_dir))
@@ -217,3 +218,31 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         ref_sd = F.when(F.col("feature") == c, F.lit(s)).otherwise(ref_sd)
     return agg.select("week", "feature", "n", "mean", ref_mean.alias("ref_mean"),
                       F.when(ref_sd != 0, (F.col("mean") - ref_mean) / ref_sd).alias("shift"))
+
+
+def request_server(spark: SparkSession, data_dir: str) -> Server:
+    """The serving state for a data set folder's registries, built once per job."""
+    return Server(read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "app_links"),
+                  read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "ab_tests"),
+                  read_table(spark, data_dir, "forest_nodes"))
+
+
+def serve_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch form of every prediction endpoint: route, decode, validate and score all logged requests.
+
+    Invalid requests go to a quarantine table with their error; reply records go to a reply table.
+    """
+    replies = request_server(spark, data_dir).serve(distinct_requests(spark, data_dir))
+    table = write_snapshot(spark, job_path(spark, data_dir, "tables", "served_replies"), replies)
+    write_snapshot(spark, job_path(spark, data_dir, "tables", "invalid_requests"),
+                   table.where(F.col("status") == "invalid").select("request_id", "app_name", "error"))
+    return table.select(*REPLY_COLUMNS)
+
+
+# SQL statements of what some of these jobs return, over views named after the tables.
+DEDUPE_REQUESTS_SQL = (
+    "SELECT request_id, any_value(app_name) AS app_name, any_value(client_id) AS client_id, "
+    "any_value(sent_at) AS sent_at, any_value(received_at) AS received_at, "
+    "any_value(content_type) AS content_type, any_value(body) AS body, CAST(count(*) AS INTEGER) AS copies "
+    "FROM requests GROUP BY request_id"
+)

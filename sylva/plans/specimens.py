@@ -156,3 +156,31 @@ def sample_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """500 mini-batches of 10 training specimens drawn with replacement."""
     pool = split_exact(spark, data_dir).where(F.col("split") == "train")
     return sampling.sample_batches(pool, "specimen_id", steps=500, size=10, seed=7)
+
+
+# SQL statements of what some of these jobs return, over views named after the tables.
+_TRIM = "regexp_replace({c}, '^[ \\t]+|[ \\t]+$', '', 'g')"
+_DECIMAL = ("CASE WHEN regexp_full_match(" + _TRIM + ", '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+            "THEN CAST(" + _TRIM + " AS DOUBLE) END")
+
+CAST_FEATURES_SQL = (
+    "SELECT specimen_id, site, collected_at, "
+    + ", ".join(_DECIMAL.format(c=c) + f" AS {c}" for c in FEATURES)
+    + ", species, notes FROM specimens"
+)
+
+ASSEMBLE_VECTOR_SQL = (
+    "SELECT specimen_id, [sepal_length, sepal_width, petal_length, petal_width] AS features FROM ("
+    "SELECT DISTINCT specimen_id, " + ", ".join(_DECIMAL.format(c=c) + f" AS {c}" for c in FEATURES)
+    + " FROM specimens) WHERE sepal_length IS NOT NULL AND sepal_width IS NOT NULL "
+    "AND petal_length IS NOT NULL AND petal_width IS NOT NULL"
+)
+
+FEATURE_PROFILE_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM specimens), "
+    "long AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {c} AS raw, " + _DECIMAL.format(c=c) + " AS v FROM d" for c in FEATURES)
+    + ") SELECT feature, count(*) AS n_rows, count(*) FILTER (WHERE raw IS NULL) AS n_null, "
+    "count(*) FILTER (WHERE raw IS NOT NULL AND v IS NULL) AS n_invalid, count(v) AS n_valid, "
+    "min(v) AS min, max(v) AS max, avg(v) AS mean, stddev_pop(v) AS stddev FROM long GROUP BY feature"
+)

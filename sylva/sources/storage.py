@@ -8,6 +8,7 @@ fresh private folder; a cluster session must name a shared one.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 from collections.abc import Sequence
@@ -34,6 +35,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
 
 
+def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder for one job's outputs on one data set: models, tables, sinks and checkpoints.
+
+    Outputs of different data sets never mix, and a rerun on the same data
+    set finds its earlier tables and stream checkpoints.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, "sylva", tag, *parts)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
