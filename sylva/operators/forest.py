@@ -132,11 +132,28 @@ def load_forests(
     forests = {}
     for key, (names, labels) in signatures.items():
         if key in trees:
+            for tree in trees[key].values():
+                _close_broken_splits(tree, len(names))
             ordered = [trees[key][t] for t in sorted(trees[key])]
             forests[key] = Forest(key[0], key[1], names, labels, ordered)
     return forests
 
 
+def _close_broken_splits(tree: Tree, num_features: int) -> None:
+    """A split with a missing child, threshold or feature position acts as a leaf.
+
+    Its class counts already hold the rows of both sides, so it answers
+    with the distribution its children would have summed to.
+    """
+    for node_id, n in list(tree.nodes.items()):
+        if n.is_leaf:
+            continue
+        broken = (n.threshold is None or n.left_id not in tree.nodes or n.right_id not in tree.nodes
+                  or not 0 <= n.feature < num_features)
+        if broken:
+            tree.nodes[node_id] = Node(n.node_id, None, None, None, None, n.class_counts, n.distribution)
+
+
 def load_forest(forest_nodes: DataFrame, model_versions: DataFrame, model_name: str, version: int) -> Forest:
     forests = load_forests(forest_nodes, model_versions, [(model_name, version)])
     if (model_name, version) not in forests:
