@@ -223,8 +223,18 @@ def score_forest(df: DataFrame, forest: Forest, value: Callable[[str], Column] =
     return scored.withColumns(score_columns(forest, F.col("votes")))
 
 
-def predicted_label_column(forest: Forest, value: Callable[[str], Column]) -> Column:
-    """The class name alone, for scoring inside a higher-order function."""
-    votes = votes_column(forest, value)
+def label_from_votes(forest: Forest, votes: Column) -> Column:
+    """The class name for a votes vector: lowest index of the largest vote."""
     labels = F.array(*[F.lit(x) for x in forest.class_labels])
     return F.get(labels, argmax_index(votes, TIE_DECIMALS))
+
+
+def label_rows(forest: Forest, matrix: Column, positions: dict[str, int]) -> Column:
+    """Class names for every row of an ``array<array<double>>``, row order kept.
+
+    ``positions`` maps each feature name to its position in a row. Votes are
+    computed once per row in a first pass, and names derived from them in a
+    second, so no expression is repeated per row.
+    """
+    votes = F.transform(matrix, lambda r: votes_column(forest, lambda n: F.get(r, positions[n])))
+    return F.transform(votes, lambda v: label_from_votes(forest, v))

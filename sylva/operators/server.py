@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sylva.functions.vectors import vector_sum
 from sylva.operators import payloads, routing
 from sylva.operators.cleaning import FEATURES
-from sylva.operators.forest import load_forests, predicted_label_column
+from sylva.operators.forest import label_rows, load_forests
 from sylva.operators.joins import materialize
 from sylva.operators.registry import current_versions
 
@@ -37,27 +37,25 @@ class Server:
         self.forests = load_forests(forest_nodes, model_versions)
         self.client_order = list(client_order)
 
-    def _answers(self, is_frame: Column) -> Column:
-        def answer(r: Column) -> Column:
-            out = F.lit(None).cast("string")
-            for (name, version), kind in sorted(self.kinds.items()):
-                hit = (F.col("model_name") == name) & (F.col("model_version") == version)
-                if kind == "sum":
-                    value = vector_sum(r).cast("string")
-                elif (name, version) in self.forests:
-                    forest = self.forests[(name, version)]
+    def _answers(self, key: tuple[str, int]) -> Column | None:
+        """All answers of a request for one model version, or None when it cannot be scored.
 
-                    def feature(n: str, forest=forest) -> Column:
-                        by_name = F.get(r, self.client_order.index(n))
-                        by_model = F.get(r, forest.feature_names.index(n))
-                        return F.when(is_frame, by_name).otherwise(by_model)
-
-                    value = predicted_label_column(forest, feature)
-                else:
-                    continue
-                out = F.when(hit, value).otherwise(out)
-            return out
-        return F.transform("matrix", answer)
+        Frame rows arrive in the clients' feature order and are bound by name;
+        positional rows are bound in the model's own declared order.
+        """
+        kind = self.kinds.get(key)
+        if kind == "sum":
+            return F.transform("matrix", lambda r: vector_sum(r).cast("string"))
+        if kind != "forest" or key not in self.forests:
+            return None
+        forest = self.forests[key]
+        names = forest.feature_names
+        if sorted(names) != sorted(self.client_order):
+            return None
+        by_model = {n: i for i, n in enumerate(names)}
+        to_model = F.transform("matrix", lambda r: F.array(*[F.get(r, self.client_order.index(n)) for n in names]))
+        rows = F.when(F.col("shape") == "frame", to_model).otherwise(F.col("matrix"))
+        return label_rows(forest, rows, by_model)
 
     def serve(self, requests: DataFrame) -> DataFrame:
         """One reply record per request (``REPLY_COLUMNS``) plus its decode ``error``."""
@@ -82,17 +80,22 @@ class Server:
         error = F.when(F.col("error").isNotNull(), F.col("error")).when(
             F.coalesce(wrong_width, F.lit(False)), F.lit("bad_width"))
         checked = decoded.withColumn("error", error)
-        is_frame = F.coalesce(F.col("shape") == "frame", F.lit(False))
         status = (F.when(F.col("status") == routing.UNKNOWN, F.lit(routing.UNKNOWN))
                   .when(F.col("status") == routing.DEFAULT, F.lit(routing.DEFAULT))
                   .when(F.col("error").isNotNull(), F.lit(INVALID)).otherwise(F.lit(ANSWERED)))
         served = checked.withColumn("status", status)
+        answers = F.lit(None).cast("array<string>")
+        for key in sorted(self.kinds):
+            scored = self._answers(key)
+            if scored is not None:
+                hit = (F.col("model_name") == key[0]) & (F.col("model_version") == key[1])
+                answers = F.when(hit, scored).otherwise(answers)
         routed_model = F.col("status").isin(INVALID, ANSWERED)
         return served.select(
             "request_id", "app_name", "status",
             F.when(routed_model, F.col("model_name")).alias("model_name"),
             F.when(routed_model, F.col("model_version")).cast("int").alias("model_version"),
-            F.when(F.col("status") == ANSWERED, self._answers(is_frame)).alias("answers"),
+            F.when(F.col("status") == ANSWERED, answers).alias("answers"),
             F.when(F.col("status") == routing.DEFAULT, F.col("default_output")).alias("default_output"),
             "error",
         )

@@ -12,7 +12,7 @@ from sylva.functions.vectors import vector_sum
 from sylva.operators import cleaning, features, payloads, routing
 from sylva.operators.batch_model import apply_batch_model as run_batch_model
 from sylva.operators.cleaning import FEATURES
-from sylva.operators.forest import load_forest, predicted_label_column, score_forest
+from sylva.operators.forest import label_rows, load_forest, score_forest
 from sylva.operators.server import REPLY_COLUMNS, Server
 from sylva.sources.storage import job_path, write_snapshot
 from sylva.sources.tables import read_table
@@ -116,11 +116,7 @@ def encode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     d = decoded(spark, data_dir).where(
         (F.col("shape") != "frame") & F.col("error").isNull() & (F.col("app_name") != SUM_APP)
         & F.forall("matrix", lambda r: F.size(r) == len(CLIENT_ORDER)))
-
-    def label(r):
-        return predicted_label_column(forest, lambda name: F.get(r, CLIENT_ORDER.index(name)))
-
-    answers = F.transform("matrix", label)
+    answers = label_rows(forest, F.col("matrix"), {n: i for i, n in enumerate(CLIENT_ORDER)})
     return d.select("request_id", F.size("matrix").cast("int").alias("n_rows"),
                     payloads.encode_answers(answers).alias("reply"))
 

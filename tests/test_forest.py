@@ -7,7 +7,7 @@ from sylva.operators.forest import load_forests, score_forest
 from sylva.operators.portable import export_forests, load_exported_forests
 from sylva.sources.tables import FOREST_NODES, MODEL_VERSIONS
 
-# A hand-written forest: three classes, weights 1; v2 is the same trees under another feature order.
+# A forest made up for the test: three classes, weights 1; v2 is the same trees under another feature order.
 NAMES_A = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 NAMES_B = ["sepal_length", "sepal_width", "petal_width", "petal_length"]
 LABELS = ["high", "low", "mid"]

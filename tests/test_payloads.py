@@ -12,6 +12,7 @@ def _decode(spark, bodies):
 
 
 def test_positional_shapes_and_errors(spark):
+    # Request bodies made up for the test, including deliberately broken ones.
     bodies = ['{"input":[5.9,3.0,5.1,1.8]}', '{"data":{"ndarray":[[1,2],[3,4,5]]}}', "[[1e1,2.5]]",
               'json={"input":[1,2]}', "{bad", '{"input":[1,"x"]}', '{"input":[1,null]}', "[]",
               '{"input":[]}', "[1,2]", None, "", '{"other":1}', "json=", '{"data":{"ndarray":[[1],"a"]}}',
