@@ -194,8 +194,9 @@ def decode_pieces(rows: DataFrame, model: bytes, *, decoded: str = "decoded") ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = encoder_of(shared.value).library
         for batch in batches:
-            texts = [library.decode(ids) if ids else "" for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, decoded])
+            for part in (batch.slice(k, 200) for k in range(0, batch.num_rows, 200)):
+                texts = [library.decode(ids) if ids else "" for ids in part.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*names, decoded])
 
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField(decoded, T.StringType())]))
 
