@@ -108,11 +108,14 @@ class EliasFano:
         high = (values >> self.low_bits).astype(np.int64)
         low = values & ((np.uint64(1) << self.low_bits) - np.uint64(1))
         at, stop = self._bucket(high), self._bucket(high + 1)
-        going = np.flatnonzero(at < stop)
-        while len(going):  # few numbers share their high part
-            going = going[self._low(at[going]) < low[going]]
-            at[going] += 1
-            going = going[at[going] < stop[going]]
+        end = stop.copy()
+        going = np.flatnonzero(at < end)
+        while len(going):  # a frequent context has many followers with the same high part
+            middle = (at[going] + end[going]) >> 1
+            less = self._low(middle) < low[going]
+            at[going[less]] = middle[less] + 1
+            end[going[~less]] = middle[~less]
+            going = going[at[going] < end[going]]
         equal = at < stop
         equal[equal] = self._low(at[equal]) == low[equal]
         return at, equal
