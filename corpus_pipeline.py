@@ -13,7 +13,7 @@ from sylva.llm.decontaminate import remove_leaks
 from sylva.llm.exact_duplicates import remove_copies
 from sylva.llm.language import UNDETERMINED, fit_languages, predict_languages
 from sylva.llm.near_duplicates import remove_near_duplicates
-from sylva.llm.pieces import decode_pieces, encode_pieces, read_model
+from sylva.llm.pieces import encode_pieces, read_model
 from sylva.llm.scratch import written
 
 
@@ -40,8 +40,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids and where each piece ends, with the text that the ids decode to."""
-    model = read_model()
-    return decode_pieces(encode_pieces(docs.select("doc_id", "lang", "source", "text"), model).drop("text"), model)
+    return encode_pieces(docs.select("doc_id", "lang", "source", "text"), read_model(), decoded="decoded").drop("text")
 
 
 STAGES = [

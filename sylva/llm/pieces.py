@@ -25,7 +25,7 @@ from sylva.llm.texts import slices
 
 SPACE = "▁"
 #: Encoded words that a worker remembers; it starts afresh beyond that.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 
 
 class CharacterMap:
@@ -165,24 +165,33 @@ def encoder_of(model: bytes) -> PieceEncoder:
 
 
 
-def encode_pieces(docs: DataFrame, model: bytes, *, text: str = "text") -> DataFrame:
+def _decode(library: SentencePieceProcessor, ids: list[int] | None) -> str:
+    return library.decode(ids) if ids else ""
+
+
+def encode_pieces(docs: DataFrame, model: bytes, *, text: str = "text", decoded: str | None = None) -> DataFrame:
     """Add ``ids`` and ``ends``, the end of each piece in the UTF-8 text; columns of those names are replaced.
 
-    A null text is encoded as an empty one: no pieces.
+    With ``decoded``, a column of that name gets the text that the ids decode to. A null
+    text is encoded as an empty one: no pieces.
     """
-    docs = docs.drop("ids", "ends")
+    added = [("ids", T.ArrayType(T.IntegerType())), ("ends", T.ArrayType(T.IntegerType())), *([(decoded, T.StringType())] if decoded else [])]
+    docs = docs.drop(*(name for name, _ in added if name != text))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = docs.columns
+    names = [c for c in docs.columns if c != decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, 1 << 20):
             texts = [t or "" for t in batch.column(text).to_pylist()]
             ids = [encoder.ids(t) for t in texts]
-            ends = [encoder.spans(t, i) for t, i in zip(texts, ids, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int64()))], [*names, "ids", "ends"])
+            ends = [encoder.spans(t, i).astype(np.int32) for t, i in zip(texts, ids, strict=True)]
+            new = [pa.array(ids, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int32()))]
+            if decoded:
+                new.append(pa.array([_decode(encoder.library, i.tolist()) for i in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *new], [*names, *(name for name, _ in added)])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("ends", T.ArrayType(T.LongType()))]))
+    return docs.mapInArrow(run, T.StructType([*(docs.schema[c] for c in names), *(T.StructField(*field) for field in added)]))
 
 
 def decode_pieces(rows: DataFrame, model: bytes, *, decoded: str = "decoded") -> DataFrame:
@@ -195,7 +204,7 @@ def decode_pieces(rows: DataFrame, model: bytes, *, decoded: str = "decoded") ->
         library = encoder_of(shared.value).library
         for batch in batches:
             for part in (batch.slice(k, 200) for k in range(0, batch.num_rows, 200)):
-                texts = [library.decode(ids) if ids else "" for ids in part.column("ids").to_pylist()]
+                texts = [_decode(library, ids) for ids in part.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*names, decoded])
 
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField(decoded, T.StringType())]))

@@ -30,7 +30,7 @@ STRIPE_BYTES = 16 << 20
 #: Text of one file, about.
 FILE_BYTES = 64 << 20
 #: Encoded words that a worker remembers; it starts afresh beyond that.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 FILES = "doc_id long, part int, part_start long, n_tokens int, ids array<int>"
 
 _WORD = re.compile(r"[ \t\n\v\f\r]*[^ \t\n\v\f\r]+|[ \t\n\v\f\r]+")
@@ -62,33 +62,33 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
+    def _encode_piece(self, piece: str) -> bytes:
+        plain = piece.isascii() and piece.isprintable()
+        tokens = self.model.tokenize(piece.replace(" ", "\u0120") if plain else "".join(map(_BYTE_TEXT.__getitem__, piece.encode())))
+        return array("i", [t.id for t in tokens]).tobytes()
+
     def _encode_word(self, word: str) -> bytes:
-        out = []
-        for piece in _SPLIT.findall(word):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                plain = piece.isascii() and piece.isprintable()
-                tokens = self.model.tokenize(piece.replace(" ", "\u0120") if plain else "".join(map(_BYTE_TEXT.__getitem__, piece.encode())))
-                ids = self.pieces[piece] = array("i", [t.id for t in tokens]).tobytes()
-            out.append(ids)
-        return b"".join(out)
+        if word.isascii() and word[0] == " " and word[1:].isalpha():
+            return self._encode_piece(word)
+        pieces = self.pieces
+        parts = _SPLIT.findall(word)
+        for piece in parts:
+            if piece not in pieces:
+                pieces[piece] = self._encode_piece(piece)
+        return b"".join([pieces[p] for p in parts])
 
     def encode(self, text: str) -> np.ndarray:
         if not self.by_word or _OTHER_SPACE.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
         words = _WORD.findall(text)
-        known = self.words
-        try:
-            ids = [known[w] for w in words]
-        except KeyError:
-            for store in (known, self.pieces):
+        new = set(words).difference(self.words)
+        if new:
+            for store in (self.words, self.pieces):
                 if len(store) > REMEMBERED:
                     store.clear()
-            for word in words:
-                if word not in known:
-                    known[word] = self._encode_word(word)
-            ids = [known[w] for w in words]
-        return np.frombuffer(b"".join(ids), np.int32)
+                    new = set(words)
+            self.words.update((w, self._encode_word(w)) for w in new)
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
 
 _encoders: dict[int, WordEncoder] = {}
