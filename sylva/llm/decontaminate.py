@@ -57,7 +57,9 @@ def pack_items(names: list[str], texts: list[str | None], window: int) -> Items:
     left = np.repeat(rows[1:], counts) - np.arange(len(number))
     least = np.minimum(window, counts)[owner]
     whole = left >= least
-    return Items(names, vocabulary, words, place[whole], least[whole], owner[whole])
+    distinct = sorted(set(names))  # rows that repeat an id are one item
+    named = np.searchsorted(distinct, names) if names else owner
+    return Items(distinct, vocabulary, words, place[whole], least[whole], named[owner[whole]])
 
 
 def suffix_array(words: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
