@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -15,7 +15,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_spaces_tabs(c: Column | str) -> Column:
     """Remove surrounding ASCII spaces and tabs (and nothing else)."""
-    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+\z", "")
 
 
 def parse_decimal(c: Column | str) -> Column:

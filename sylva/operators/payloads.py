@@ -25,8 +25,14 @@ BAD_FIELD, BAD_WIDTH = "bad_field", "bad_width"
 
 
 def parse_body(body: Column) -> Column:
-    """Strip one leading ``json=`` and parse; null for a null, empty or malformed body."""
-    return F.try_parse_json(F.regexp_replace(body, "^json=", ""))
+    """Strip one leading ``json=`` and parse; null for a null, empty or malformed body.
+
+    The parser stops after the first whole value. Text behind it would go unnoticed, so
+    the body is parsed inside an object whose last field must be there too.
+    """
+    text = F.regexp_replace(body, "^json=", "")
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit(',"closed_after_body":true}')))
+    return F.when(F.try_variant_get(whole, "$.closed_after_body", "boolean"), F.try_variant_get(whole, "$.body", "variant"))
 
 
 def _kind(v: Column) -> Column:

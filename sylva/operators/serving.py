@@ -49,26 +49,29 @@ def with_fallback(requests: DataFrame, replies: DataFrame, applications: DataFra
 
 
 def merge_reply_facts(spark: SparkSession, table_dir: str, requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Upsert the serving outcome of each request into a request fact table keyed by request_id.
+    """Upsert requests and their serving outcome into a request fact table keyed by request_id.
 
     The table keeps the set of attempts seen and the reply with the highest
-    attempt, so merging the same replies again, or in batches in any order,
-    gives the same table. Replies for unknown requests are left out.
+    attempt, so merging the same rows again, or in batches in any order,
+    gives the same table. A reply that arrives before its request waits in the
+    table; only requests that have arrived are returned.
     """
-    batch = distinct_replies(replies).join(requests.select("request_id"), "request_id", "left_semi")
-    incoming = batch.groupBy("request_id").agg(
+    incoming = distinct_replies(replies).groupBy("request_id").agg(
         F.array_sort(F.collect_set("attempt")).alias("_attempts"),
         F.max_by(F.struct("attempt", *REPLY_FIELDS), "attempt").alias("_final"))
+    arrived = requests.select("request_id", F.col("app_name").alias("_app"), F.col("received_at").alias("_at"))
+    rows = arrived.join(incoming, "request_id", "full")
     current = read_snapshot(spark, table_dir)
+    no_attempts = F.array().cast("array<int>")
     if current is None:
-        current = requests.select("request_id", "app_name", "received_at",
-                                  F.array().cast("array<int>").alias("attempt_list"),
-                                  F.lit(None).cast(incoming.schema["_final"].dataType).alias("final"))
-    merged = current.join(incoming, "request_id", "left").select(
-        "request_id", "app_name", "received_at",
-        F.array_sort(F.array_union("attempt_list", F.coalesce("_attempts", F.array().cast("array<int>"))))
-        .alias("attempt_list"),
-        F.when(F.col("final").isNull() | (F.col("_final.attempt") > F.col("final.attempt")), F.col("_final"))
-        .otherwise(F.col("final")).alias("final"),
-    )
-    return write_snapshot(spark, table_dir, merged)
+        merged = rows.select("request_id", F.col("_app").alias("app_name"), F.col("_at").alias("received_at"),
+                             F.coalesce("_attempts", no_attempts).alias("attempt_list"), F.col("_final").alias("final"))
+    else:
+        newer = F.col("final").isNull() | (F.col("_final.attempt") > F.col("final.attempt"))
+        merged = current.join(rows, "request_id", "full").select(
+            "request_id", F.coalesce("app_name", "_app").alias("app_name"),
+            F.coalesce("received_at", "_at").alias("received_at"),
+            F.array_sort(F.array_union(F.coalesce("attempt_list", no_attempts), F.coalesce("_attempts", no_attempts)))
+            .alias("attempt_list"),
+            F.when(newer, F.col("_final")).otherwise(F.col("final")).alias("final"))
+    return write_snapshot(spark, table_dir, merged).where(F.col("received_at").isNotNull())

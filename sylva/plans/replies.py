@@ -140,11 +140,14 @@ def _ab_first_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_observed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each A/B test's configured ratio against the split actually served."""
     rows = _ab_first_replies(spark, data_dir)
-    agg = rows.groupBy("test_name", "ratio_a").agg(
+    served = rows.groupBy("test_name").agg(
         F.count("*").alias("n_requests"),
         F.count_if(F.col("served_arm") == "A").alias("n_a"),
         F.count_if(F.col("served_arm") == "B").alias("n_b"),
     )
+    # A test without requests is reported too.
+    tests = read_table(spark, data_dir, "ab_tests").select("test_name", "ratio_a").distinct()
+    agg = tests.join(served, "test_name", "left").fillna(0, ["n_requests", "n_a", "n_b"])
     return agg.select(
         "test_name", "ratio_a", "n_requests", "n_a", "n_b",
         (F.col("n_requests") - F.col("n_a") - F.col("n_b")).alias("n_other"),

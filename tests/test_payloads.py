@@ -13,12 +13,12 @@ def _decode(spark, bodies):
 
 def test_positional_shapes_and_errors(spark):
     # Request bodies made up for the test, including deliberately broken ones.
-    bodies = ['{"input":[5.9,3.0,5.1,1.8]}', '{"data":{"ndarray":[[1,2],[3,4,5]]}}', "[[1e1,2.5]]",
+    bodies = ['{"input":[6.4,2.9,4.7,1.3]}', '{"data":{"ndarray":[[1,2],[3,4,5]]}}', "[[1e1,2.5]]",
               'json={"input":[1,2]}', "{bad", '{"input":[1,"x"]}', '{"input":[1,null]}', "[]",
               '{"input":[]}', "[1,2]", None, "", '{"other":1}', "json=", '{"data":{"ndarray":[[1],"a"]}}',
               '{"input":[1.7000000476837158]}']
     got = _decode(spark, bodies)
-    assert got[(0, 0)][0] == [5.9, 3.0, 5.1, 1.8]
+    assert got[(0, 0)][0] == [6.4, 2.9, 4.7, 1.3]
     assert got[(1, 0)][0] == [1.0, 2.0] and got[(1, 1)][0] == [3.0, 4.0, 5.0]
     assert got[(2, 0)][0] == [10.0, 2.5]
     assert got[(3, 0)][0] == [1.0, 2.0]
