@@ -1,93 +1,33 @@
-"""Forests as data, and scoring with them as column expressions.
+"""Forests as data, and scoring with them by a join.
 
 A forest is a node table: one row per node with its split (``feature <=
 threshold`` goes left) or, at a leaf, its training class counts. To score,
-a forest version is compiled into one ``CASE WHEN`` per tree that yields
-the reached leaf, plus a literal lookup of each leaf's weighted class
-distribution. The compiled columns run inside whole-stage code generation
-on every executor, need no shuffle, and work the same on a table, inside a
-higher-order function over a request's rows, or on a stream.
-
-The compiled form needs the node rows of the versions being scored on the
-driver, like any fitted model; :data:`MAX_COMPILED_NODES` bounds that.
+the nodes of each version are packed into one row of arrays, and rows to
+score meet that row by ``(model_name, version)``. One expression then walks
+any tree of any forest, so plans stay the same size however many nodes,
+trees or versions there are. It works the same on a table, inside a
+request's array of rows, or on a stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.vectors import TIE_DECIMALS, argmax_index, vector_sum
+from sylva.operators.joins import small_side
 from sylva.operators.registry import current_versions
 
-# Largest number of nodes compiled into expressions for one job.
-MAX_COMPILED_NODES = 200_000
-
 NODE_KEY = ("model_name", "version", "tree_id", "node_id")
+VERSION_KEY = ["model_name", "version"]
+ROOT = "0"
 
-
-@dataclass(frozen=True)
-class Node:
-    node_id: int
-    feature: int | None
-    threshold: float | None
-    left_id: int | None
-    right_id: int | None
-    class_counts: tuple[float, ...]
-    distribution: tuple[float, ...] | None = None
-
-    @property
-    def is_leaf(self) -> bool:
-        return self.feature is None
-
-
-@dataclass
-class Tree:
-    tree_id: int
-    weight: float
-    nodes: dict[int, Node] = field(default_factory=dict)
-    root_id: int = 0
-
-    def leaves(self) -> list[int]:
-        """Leaf ids in root-first, left-first order."""
-        out, stack = [], [self.root_id]
-        while stack:
-            n = self.nodes[stack.pop()]
-            if n.is_leaf:
-                out.append(n.node_id)
-            else:
-                stack.extend([n.right_id, n.left_id])
-        return out
-
-    def leaf_distribution(self, node_id: int, num_classes: int) -> list[float]:
-        fixed = self.nodes[node_id].distribution
-        if fixed is not None:
-            return (list(fixed) + [0.0] * num_classes)[:num_classes]
-        counts = list(self.nodes[node_id].class_counts) + [0.0] * num_classes
-        counts = counts[:num_classes]
-        total = sum(counts)
-        if total == 0:
-            return [0.0] * num_classes
-        return [c / total * self.weight for c in counts]
-
-
-@dataclass
-class Forest:
-    model_name: str
-    version: int
-    feature_names: list[str]
-    class_labels: list[str]
-    trees: list[Tree]
-
-    @property
-    def num_classes(self) -> int:
-        return len(self.class_labels)
-
-    def num_nodes(self) -> int:
-        return sum(len(t.nodes) for t in self.trees)
+# A tree as parallel arrays, root first. ``levels`` has one entry per split on the longest path.
+_TREE = ("tree_id int, levels array<int>, feature array<int>, threshold array<double>, left array<int>, "
+         "right array<int>, votes array<array<double>>")
 
 
 def distinct_nodes(forest_nodes: DataFrame) -> DataFrame:
@@ -95,146 +35,134 @@ def distinct_nodes(forest_nodes: DataFrame) -> DataFrame:
     return forest_nodes.dropDuplicates(list(NODE_KEY))
 
 
-def load_forests(
-    forest_nodes: DataFrame,
-    model_versions: DataFrame,
-    versions: Iterable[tuple[str, int]] | None = None,
-) -> dict[tuple[str, int], Forest]:
-    """Fetch the node rows and signature of forest versions for compiling.
+def _pack_tree(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The nodes of one tree, level by level, as arrays that refer to each other by position.
 
-    ``versions`` limits the fetch to the named (model_name, version) pairs;
-    by default every forest version in the node table is loaded.
+    A leaf leads to itself, so a walk may take more steps than its path has. A
+    split with a missing child, threshold or feature position acts as a leaf:
+    its votes already stand for both sides.
     """
-    registry = current_versions(model_versions).where(F.col("kind") == "forest")
-    nodes = distinct_nodes(forest_nodes)
-    if versions is not None:
-        wanted = [tuple(v) for v in versions]
-        cond = F.lit(False)
-        for name, ver in wanted:
-            cond = cond | ((F.col("model_name") == name) & (F.col("version") == ver))
-        registry = registry.where(cond)
-        nodes = nodes.where(cond)
-    nodes = nodes.join(registry.select("model_name", "version"), ["model_name", "version"], "left_semi")
-    n = nodes.count()
-    if n > MAX_COMPILED_NODES:
-        raise ValueError(f"{n} forest nodes exceed the compile bound of {MAX_COMPILED_NODES}")
-    signatures = {
-        (r.model_name, r.version): (list(r.feature_names or []), list(r.class_labels or []))
-        for r in registry.select("model_name", "version", "feature_names", "class_labels").collect()
-    }
-    trees: dict[tuple[str, int], dict[int, Tree]] = {}
-    for r in nodes.collect():
-        by_tree = trees.setdefault((r.model_name, r.version), {})
-        tree = by_tree.setdefault(r.tree_id, Tree(r.tree_id, float(r.tree_weight)))
-        tree.nodes[r.node_id] = Node(
-            r.node_id, r.feature, r.threshold, r.left_id, r.right_id, tuple(r.class_counts or ()),
-        )
-    forests = {}
-    for key, (names, labels) in signatures.items():
-        if key in trees:
-            for tree in trees[key].values():
-                _close_broken_splits(tree, len(names))
-            ordered = [trees[key][t] for t in sorted(trees[key])]
-            forests[key] = Forest(key[0], key[1], names, labels, ordered)
-    return forests
-
-
-def _close_broken_splits(tree: Tree, num_features: int) -> None:
-    """A split with a missing child, threshold or feature position acts as a leaf.
-
-    Its class counts already hold the rows of both sides, so it answers
-    with the distribution its children would have summed to.
+    nodes = {r.node_id: r for r in pdf.itertuples(index=False)}
+    if ROOT not in nodes:
+        return pd.DataFrame()
+    places, level, depth = {ROOT: 0}, [ROOT], 0
+    feature, threshold, left, right, votes = [], [], [], [], []
+    while level:
+        below = []
+        for node_id in level:
+            n, at = nodes[node_id], places[node_id]
+            sides = [n.left_id, n.right_id]
+            splits = (not pd.isna(n.feature) and not pd.isna(n.threshold) and 0 <= n.feature < n.num_features
+                      and sides[0] != sides[1] and all(s in nodes and s not in places for s in sides))
+            if splits:
+                places.update({s: len(places) + k for k, s in enumerate(sides)})
+                below += sides
+            feature.append(int(n.feature) if splits else 0)
+            threshold.append(float(n.threshold) if splits else float("inf"))
+            left.append(places[sides[0]] if splits else at)
+            right.append(places[sides[1]] if splits else at)
+            votes.append([] if splits else list(n.votes))
+        level, depth = below, depth + bool(below)
+    first = pdf.iloc[0]
+    return pd.DataFrame([{
+        "model_name": first.model_name, "version": first.version, "tree_id": first.tree_id,
+        "levels": list(range(depth)), "feature": feature, "threshold": threshold, "left": left, "right": right,
+        "votes": votes}])
+
+
+def pack_nodes(nodes: DataFrame, signatures: DataFrame) -> DataFrame:
+    """One row per forest version: ``feature_names``, ``class_labels`` and its ``trees``, ready to score with.
+
+    ``nodes`` has text ids, with ``ROOT`` at the top of each tree, and per node the ``votes``
+    it gives each class. Versions without nodes or without a signature are left out.
     """
-    for node_id, n in list(tree.nodes.items()):
-        if n.is_leaf:
-            continue
-        broken = (n.threshold is None or n.left_id not in tree.nodes or n.right_id not in tree.nodes
-                  or not 0 <= n.feature < num_features)
-        if broken:
-            tree.nodes[node_id] = Node(n.node_id, None, None, None, None, n.class_counts, n.distribution)
-
-
-def load_forest(forest_nodes: DataFrame, model_versions: DataFrame, model_name: str, version: int) -> Forest:
-    forests = load_forests(forest_nodes, model_versions, [(model_name, version)])
-    if (model_name, version) not in forests:
+    sized = nodes.join(signatures.select(*VERSION_KEY, F.size("feature_names").alias("num_features")), VERSION_KEY)
+    trees = sized.groupBy(*VERSION_KEY, "tree_id").applyInPandas(
+        _pack_tree, f"model_name string, version int, {_TREE}")
+    forests = trees.groupBy(*VERSION_KEY).agg(
+        F.array_sort(F.collect_list(F.struct(*[c for c in trees.columns if c not in VERSION_KEY]))).alias("trees"))
+    packed = forests.join(signatures.select(*VERSION_KEY, "feature_names", "class_labels"), VERSION_KEY)
+    return small_side(packed, rows=F.sum(F.aggregate("trees", F.lit(0), lambda n, t: n + F.size(t["left"]))))
+
+
+def load_forests(forest_nodes: DataFrame, model_versions: DataFrame, model_name: str | None = None) -> DataFrame:
+    """Every forest version of the node table, or of one model, packed for scoring."""
+    registry = current_versions(model_versions).where(F.col("kind") == "forest")
+    if model_name is not None:
+        registry = registry.where(F.col("model_name") == model_name)
+    signatures = registry.select(*VERSION_KEY, *[
+        F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("feature_names", "class_labels")])
+    nodes = distinct_nodes(forest_nodes).join(
+        signatures.select(*VERSION_KEY, F.size("class_labels").alias("num_classes")), VERSION_KEY)
+    classes = F.when(F.col("num_classes") > 0, F.sequence(F.lit(0), F.col("num_classes") - 1)).otherwise(
+        F.array().cast("array<int>"))
+    counts = F.transform(classes, lambda c: F.coalesce(F.get("class_counts", c), F.lit(0.0)))
+    nodes = nodes.withColumn("counts", counts).withColumn("total", vector_sum(F.col("counts")))
+    votes = F.transform("counts", lambda c: F.when(F.col("total") == 0, 0.0).otherwise(
+        c / F.col("total") * F.col("tree_weight")))
+    return pack_nodes(nodes.select(*VERSION_KEY, "tree_id", "feature", "threshold", votes.alias("votes"), *[
+        F.col(c).cast("string").alias(c) for c in ("node_id", "left_id", "right_id")]), signatures)
+
+
+def load_forest(forest_nodes: DataFrame, model_versions: DataFrame, model_name: str, version: int) -> DataFrame:
+    """One forest version, packed for scoring; an unknown one is an error."""
+    forest = load_forests(forest_nodes, model_versions.where(F.col("version") == version), model_name)
+    if forest.isEmpty():
         raise KeyError(f"no forest {model_name} version {version}")
-    return forests[(model_name, version)]
+    return forest
 
 
-def _leaf_ordinal(tree: Tree, feature_names: Sequence[str], value: Callable[[str], Column],
-                  ordinal: dict[int, int]) -> Column:
-    def walk(node_id: int) -> Column:
-        n = tree.nodes[node_id]
-        if n.is_leaf:
-            return F.lit(ordinal[node_id])
-        test = value(feature_names[n.feature]) <= F.lit(float(n.threshold))
-        return F.when(test, walk(n.left_id)).otherwise(walk(n.right_id))
-    return walk(tree.root_id)
+def _votes(features: Column, trees: Column, num_classes: Column) -> Column:
+    """Per class, the sum over ``trees`` of the votes of the leaf that ``features`` reach."""
+    def leaf(tree: Column) -> Column:
+        return F.aggregate(tree["levels"], F.lit(0), lambda at, _: F.when(
+            F.get(features, F.get(tree["feature"], at)) <= F.get(tree["threshold"], at),
+            F.get(tree["left"], at)).otherwise(F.get(tree["right"], at)))
+    return F.aggregate(trees, F.array_repeat(F.lit(0.0), num_classes), lambda total, tree: F.zip_with(
+        total, F.get(tree["votes"], leaf(tree)), lambda a, b: a + b))
 
 
-def votes_column(forest: Forest, value: Callable[[str], Column]) -> Column:
-    """Per class, the sum over trees of the reached leaf's normalised counts times the tree weight.
+def row_votes(matrix: Column, order: Column) -> Column:
+    """The votes for every row of an ``array<array<double>>``, beside the columns of a packed forest.
 
-    ``value(name)`` gives the feature column for a feature name, so features
-    bind by name whatever order the version declares.
+    ``order`` gives, for each feature of the forest, its position in a row.
     """
-    k = forest.num_classes
-    per_class: list[list[Column]] = [[] for _ in range(k)]
-    for tree in forest.trees:
-        leaves = tree.leaves()
-        ordinal = {leaf: i for i, leaf in enumerate(leaves)}
-        dists = [tree.leaf_distribution(leaf, k) for leaf in leaves]
-        if len(leaves) == 1:
-            for c in range(k):
-                per_class[c].append(F.lit(dists[0][c]))
-            continue
-        idx = _leaf_ordinal(tree, forest.feature_names, value, ordinal)
-        for c in range(k):
-            table = F.array(*[F.lit(d[c]) for d in dists])
-            per_class[c].append(F.get(table, idx))
-    sums = []
-    for terms in per_class:
-        total = F.lit(0.0)
-        for t in terms:
-            total = total + t
-        sums.append(total)
-    return F.array(*sums)
-
-
-def score_columns(forest: Forest, votes: Column) -> dict[str, Column]:
-    """Probability, class index and class name from a votes column."""
-    total = vector_sum(votes)
-    prediction = argmax_index(votes, TIE_DECIMALS)
-    labels = F.array(*[F.lit(x) for x in forest.class_labels])
-    return {
-        "probability": F.when(total > 0, F.transform(votes, lambda v: v / total)),
-        "prediction": prediction,
-        "predicted_label": F.get(labels, prediction),
-    }
+    # The rows are put in order first: inside the walk that would be done again at every split.
+    ordered = F.transform(matrix, lambda row: F.transform(order, lambda k: F.get(row, k)))
+    return F.transform(ordered, lambda row: _votes(row, F.col("trees"), F.size("class_labels")))
 
 
-def by_column(name: str) -> Column:
-    return F.col(name)
+def label_rows(matrix: Column, order: Column) -> Column:
+    """Class names for every row of an ``array<array<double>>``, row order kept; see :func:`row_votes`."""
+    return F.transform(row_votes(matrix, order), lambda v: F.get("class_labels", argmax_index(v, TIE_DECIMALS)))
 
 
-def score_forest(df: DataFrame, forest: Forest, value: Callable[[str], Column] = by_column) -> DataFrame:
-    """Append ``votes``, ``probability``, ``prediction`` and ``predicted_label``; rows need every feature."""
-    scored = df.withColumn("votes", votes_column(forest, value))
-    return scored.withColumns(score_columns(forest, F.col("votes")))
+def feature_order(names: Sequence[str]) -> Column:
+    """Where each feature of a packed forest stands in ``names``; null for one that is not there."""
+    given = F.array(*[F.lit(n) for n in names])
+    return F.transform("feature_names", lambda n: F.nullif(F.array_position(given, n), F.lit(0)).cast("int") - 1)
 
 
-def label_from_votes(forest: Forest, votes: Column) -> Column:
-    """The class name for a votes vector: lowest index of the largest vote."""
-    labels = F.array(*[F.lit(x) for x in forest.class_labels])
-    return F.get(labels, argmax_index(votes, TIE_DECIMALS))
+def score_versions(df: DataFrame, forests: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Append ``votes``, ``probability``, ``prediction`` and ``predicted_label`` under each row's own forest version.
 
+    Rows name their forest in ``model_name`` and ``version``; those whose forest
+    is unknown are left out. Feature columns ``names`` bind by name, whatever
+    order the version declares.
+    """
+    scored = df.join(forests.withColumn("_order", feature_order(names)), VERSION_KEY)
+    votes = F.get(row_votes(F.array(F.array(*[F.col(n) for n in names])), F.col("_order")), 0)
+    scored = scored.select(*df.columns, "class_labels", votes.alias("votes"))
+    total, prediction = vector_sum(F.col("votes")), argmax_index(F.col("votes"), TIE_DECIMALS)
+    return scored.withColumns({
+        "probability": F.when(total > 0, F.transform("votes", lambda v: v / total)),
+        "prediction": prediction,
+        "predicted_label": F.get("class_labels", prediction),
+    })
 
-def label_rows(forest: Forest, matrix: Column, positions: dict[str, int]) -> Column:
-    """Class names for every row of an ``array<array<double>>``, row order kept.
 
-    ``positions`` maps each feature name to its position in a row. Votes are
-    computed once per row in a first pass, and names derived from them in a
-    second, so no expression is repeated per row.
-    """
-    votes = F.transform(matrix, lambda r: votes_column(forest, lambda n: F.get(r, positions[n])))
-    return F.transform(votes, lambda v: label_from_votes(forest, v))
+def score_forest(df: DataFrame, forest: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Score every row with the one version that ``forest`` holds; see :func:`score_versions`."""
+    key = forest.select(*VERSION_KEY).first()
+    return score_versions(df.withColumns({"model_name": F.lit(key.model_name), "version": F.lit(key.version)}),
+                          forest, names)

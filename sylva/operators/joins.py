@@ -1,14 +1,14 @@
 """Join helpers for small, bounded tables.
 
-A table is broadcast only after its row count is checked against a bound.
+A table is broadcast only after its size is checked against a bound.
 The table is checkpointed first (to the session's checkpoint folder), so
-the count and the later join read the same materialised rows instead of
+the check and the later join read the same materialised rows instead of
 recomputing the aggregation that produced them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.sources.storage import work_root
@@ -23,10 +23,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: Column | None = None) -> DataFrame:
     """Materialise ``df`` and mark it for broadcast when it has at most ``max_rows`` rows.
 
-    Beyond the bound the table joins by shuffle like any other.
+    ``rows`` is an aggregate that counts the entries inside rows of arrays
+    instead. Beyond the bound the table joins by shuffle like any other.
     """
     df = materialize(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.agg(F.count("*") if rows is None else rows).first()[0] or 0
+    return F.broadcast(df) if size <= max_rows else df

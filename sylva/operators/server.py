@@ -1,24 +1,23 @@
 """The batch and streaming form of a prediction endpoint.
 
 A :class:`Server` is built once per job from the registries: the routing
-timeline, the A/B tests, each model version's kind, and every forest
-compiled to column expressions. ``serve`` then turns any DataFrame of
-requests, a table or a micro-batch, into one reply record per request:
-route (A/B arm first), decode, validate the row width, and score every row
-of the request inside its own array, so answers stay in row order with no
-shuffle.
+timeline, the A/B tests, and a table of model versions with their packed
+forests. ``serve`` then turns any DataFrame of requests, a table or a
+micro-batch, into one reply record per request: route (A/B arm first),
+decode, join the model version, validate the row width, and score every row
+of the request inside its own array, so answers stay in row order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.vectors import vector_sum
 from sylva.operators import payloads, routing
 from sylva.operators.cleaning import FEATURES
-from sylva.operators.forest import label_rows, load_forests
-from sylva.operators.joins import materialize
+from sylva.operators.forest import VERSION_KEY, feature_order, label_rows, load_forests
+from sylva.operators.joins import materialize, small_side
 from sylva.operators.registry import current_versions
 
 ANSWERED, INVALID = "answered", "invalid"
@@ -32,30 +31,14 @@ class Server:
                  ab_tests: DataFrame, forest_nodes: DataFrame, client_order=FEATURES):
         self.timeline = materialize(routing.routing_timeline(applications, app_links, model_versions))
         self.ab_tests = materialize(ab_tests)
-        registry = current_versions(model_versions).select("model_name", "version", "kind").collect()
-        self.kinds = {(r.model_name, r.version): r.kind for r in registry}
-        self.forests = load_forests(forest_nodes, model_versions)
         self.client_order = list(client_order)
-
-    def _answers(self, key: tuple[str, int]) -> Column | None:
-        """All answers of a request for one model version, or None when it cannot be scored.
-
-        Frame rows arrive in the clients' feature order and are bound by name;
-        positional rows are bound in the model's own declared order.
-        """
-        kind = self.kinds.get(key)
-        if kind == "sum":
-            return F.transform("matrix", lambda r: vector_sum(r).cast("string"))
-        if kind != "forest" or key not in self.forests:
-            return None
-        forest = self.forests[key]
-        names = forest.feature_names
-        if sorted(names) != sorted(self.client_order):
-            return None
-        by_model = {n: i for i, n in enumerate(names)}
-        to_model = F.transform("matrix", lambda r: F.array(*[F.get(r, self.client_order.index(n)) for n in names]))
-        rows = F.when(F.col("shape") == "frame", to_model).otherwise(F.col("matrix"))
-        return label_rows(forest, rows, by_model)
+        forests = load_forests(forest_nodes, model_versions)
+        same_features = F.array_sort("feature_names") == F.array_sort(F.array(*[F.lit(n) for n in self.client_order]))
+        forests = forests.where(same_features).withColumn("client_places", feature_order(self.client_order))
+        nodes = F.aggregate("trees", F.lit(1), lambda n, t: n + F.size(t["left"]))
+        self.models = small_side(
+            current_versions(model_versions).select(*VERSION_KEY, "kind").join(forests, VERSION_KEY, "left")
+            .withColumnRenamed("version", "model_version"), rows=F.sum(F.coalesce(nodes, F.lit(1))))
 
     def serve(self, requests: DataFrame) -> DataFrame:
         """One reply record per request (``REPLY_COLUMNS``) plus its decode ``error``."""
@@ -73,10 +56,8 @@ class Server:
         frames = payloads.decode_frame(
             decoded.where(F.col("shape") == "frame").drop("matrix", "error"), self.client_order)
         decoded = decoded.where(F.col("shape").isNull() | (F.col("shape") != "frame")).unionByName(frames)
-        kind = F.lit(None).cast("string")
-        for (name, version), k in self.kinds.items():
-            kind = F.when((F.col("model_name") == name) & (F.col("model_version") == version), F.lit(k)).otherwise(kind)
-        wrong_width = (kind == "forest") & ~F.forall("matrix", lambda r: F.size(r) == len(self.client_order))
+        decoded = decoded.join(self.models, ["model_name", "model_version"], "left")
+        wrong_width = (F.col("kind") == "forest") & ~F.forall("matrix", lambda r: F.size(r) == len(self.client_order))
         error = F.when(F.col("error").isNotNull(), F.col("error")).when(
             F.coalesce(wrong_width, F.lit(False)), F.lit("bad_width"))
         checked = decoded.withColumn("error", error)
@@ -84,12 +65,12 @@ class Server:
                   .when(F.col("status") == routing.DEFAULT, F.lit(routing.DEFAULT))
                   .when(F.col("error").isNotNull(), F.lit(INVALID)).otherwise(F.lit(ANSWERED)))
         served = checked.withColumn("status", status)
-        answers = F.lit(None).cast("array<string>")
-        for key in sorted(self.kinds):
-            scored = self._answers(key)
-            if scored is not None:
-                hit = (F.col("model_name") == key[0]) & (F.col("model_version") == key[1])
-                answers = F.when(hit, scored).otherwise(answers)
+        # Frame rows arrive in the clients' feature order and are bound by name;
+        # positional rows are bound in the model's own declared order.
+        own_places = F.transform("feature_names", lambda n, k: k)
+        places = F.when(F.col("shape") == "frame", F.col("client_places")).otherwise(own_places)
+        answers = F.when(F.col("kind") == "sum", F.transform("matrix", lambda r: vector_sum(r).cast("string"))).when(
+            F.col("trees").isNotNull(), label_rows(F.col("matrix"), places))
         routed_model = F.col("status").isin(INVALID, ANSWERED)
         return served.select(
             "request_id", "app_name", "status",

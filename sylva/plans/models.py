@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators import cleaning, forest_tables, metrics, registry
-from sylva.operators.forest import Forest, load_forest, load_forests, score_forest, votes_column, score_columns
+from sylva.operators.forest import VERSION_KEY, load_forest, load_forests, score_forest, score_versions
 from sylva.operators.portable import export_forests, load_exported_forests
 from sylva.sources.storage import merge_by_key, job_path, write_snapshot
 from sylva.sources.tables import read_table
@@ -14,7 +14,7 @@ from sylva.sources.tables import read_table
 SCORED = ("votes", "probability", "prediction", "predicted_label")
 
 
-def _forest(spark: SparkSession, data_dir: str, name: str, version: int) -> Forest:
+def _forest(spark: SparkSession, data_dir: str, name: str, version: int) -> DataFrame:
     return load_forest(read_table(spark, data_dir, "forest_nodes"), read_table(spark, data_dir, "model_versions"),
                        name, version)
 
@@ -29,22 +29,22 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes, probabilities, class index and class name from iris-rf version 2 for every typed specimen."""
-    scored = score_forest(_featured(spark, data_dir), _forest(spark, data_dir, "iris-rf", 2))
+    scored = score_forest(_featured(spark, data_dir), _forest(spark, data_dir, "iris-rf", 2), cleaning.FEATURES)
     return scored.select("specimen_id", "label", *SCORED)
 
 
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """One probability per class and specimen from iris-shallow version 1, in long form."""
     forest = _forest(spark, data_dir, "iris-shallow", 1)
-    scored = score_forest(_featured(spark, data_dir), forest)
-    labels = F.array(*[F.lit(x) for x in forest.class_labels])
-    return scored.select("specimen_id", F.posexplode("probability").alias("class_index", "probability")).select(
-        "specimen_id", F.get(labels, F.col("class_index")).alias("class_label"),
+    scored = score_forest(_featured(spark, data_dir), forest, cleaning.FEATURES)
+    long = scored.select("specimen_id", "class_labels", F.posexplode("probability").alias("class_index", "probability"))
+    return long.select(
+        "specimen_id", F.get("class_labels", F.col("class_index")).alias("class_label"),
         F.col("class_index").cast("int").alias("class_index"), "probability")
 
 
 def _evaluated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_forest(_clean(spark, data_dir), _forest(spark, data_dir, "iris-rf", 3))
+    return score_forest(_clean(spark, data_dir), _forest(spark, data_dir, "iris-rf", 3), cleaning.FEATURES)
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,20 +98,11 @@ def score_portable_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     export_forests(read_table(spark, data_dir, "forest_nodes"), read_table(spark, data_dir, "model_versions"), out)
     forests = load_exported_forests(spark, out)
     rows = _featured(spark, data_dir).select("specimen_id", *cleaning.FEATURES)
-    # One projection per version keeps each generated method small; the
-    # de-duplicating shuffle under ``rows`` is computed once and reused by all.
-    parts = []
-    for (name, version), forest in sorted(forests.items()):
-        scored = score_forest(rows, forest)
-        parts.append(scored.select("specimen_id", F.lit(name).alias("model_name"),
-                                   F.lit(version).cast("int").alias("version"), *SCORED))
-    if not parts:
-        return spark.createDataFrame([], "specimen_id bigint, model_name string, version int, votes array<double>, "
-                                         "probability array<double>, prediction int, predicted_label string")
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df
+    versions = [F.struct(F.lit(r.model_name).alias("model_name"), F.lit(r.version).alias("version"))
+                for r in forests.select(*VERSION_KEY).collect()]
+    each = F.explode(F.array(*versions).cast("array<struct<model_name:string,version:int>>"))
+    scored = score_versions(rows.select("*", each.alias("v")).select("v.*", *rows.columns), forests, cleaning.FEATURES)
+    return scored.select("specimen_id", *VERSION_KEY, *SCORED)
 
 
 def score_logged_run(spark: SparkSession, data_dir: str, model_name: str = "iris-rf", version: int = 3) -> DataFrame:
@@ -129,7 +120,7 @@ def score_logged_run(spark: SparkSession, data_dir: str, model_name: str = "iris
     if run.status != 3:
         raise ValueError(f"run {run_id} is not finished (status {run.status})")
     forest = load_forest(read_table(spark, data_dir, "forest_nodes"), versions, model_name, version)
-    scored = score_forest(_featured(spark, data_dir), forest)
+    scored = score_forest(_featured(spark, data_dir), forest, cleaning.FEATURES)
     return scored.select("specimen_id", F.lit(run_id).alias("run_id"),
                          F.lit(run.experiment_id).cast("bigint").alias("experiment_id"),
                          "votes", "probability", "predicted_label")
@@ -140,12 +131,11 @@ def shadow_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     from sylva.plans.requests import bound_rows
 
     nodes, versions = read_table(spark, data_dir, "forest_nodes"), read_table(spark, data_dir, "model_versions")
-    forests = load_forests(nodes, versions, [("iris-rf", 2), ("iris-rf", 3)])
-    rows = bound_rows(spark, data_dir)
-    v2 = score_columns(forests[("iris-rf", 2)], votes_column(forests[("iris-rf", 2)], F.col))["predicted_label"]
-    v3 = score_columns(forests[("iris-rf", 3)], votes_column(forests[("iris-rf", 3)], F.col))["predicted_label"]
-    return rows.select(v2.alias("label_v2"), v3.alias("label_v3")).groupBy("label_v2", "label_v3").agg(
-        F.count("*").alias("n"))
+    rows = bound_rows(spark, data_dir).select(*cleaning.FEATURES)
+    for version in (2, 3):
+        scored = score_forest(rows, load_forest(nodes, versions, "iris-rf", version), cleaning.FEATURES)
+        rows = scored.select(*rows.columns, F.col("predicted_label").alias(f"label_v{version}"))
+    return rows.groupBy("label_v2", "label_v3").agg(F.count("*").alias("n"))
 
 
 def predict_unlabelled_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +144,6 @@ def predict_unlabelled_specimens(spark: SparkSession, data_dir: str) -> DataFram
     current = registry.current_versions(versions).where(
         (F.col("model_name") == "iris-rf") & (F.col("kind") == "forest")).select(
         "version", "deployed_at", "stopped_at").collect()
-    forests = load_forests(nodes, versions, [("iris-rf", r.version) for r in current])
     rows = _featured(spark, data_dir).where(F.col("label").isNull())
     t = F.col("collected_at")
     chosen = F.lit(None).cast("int")
@@ -164,15 +153,10 @@ def predict_unlabelled_specimens(spark: SparkSession, data_dir: str) -> DataFram
         if r.stopped_at is None:
             live = F.lit(r.deployed_at) <= t
         chosen = F.when(live, F.lit(r.version)).otherwise(chosen)
-    rows = rows.withColumn("model_version", chosen).where(F.col("model_version").isNotNull())
-    label, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    for (name, version), forest in forests.items():
-        cols = score_columns(forest, votes_column(forest, F.col))
-        hit = F.col("model_version") == version
-        label = F.when(hit, cols["predicted_label"]).otherwise(label)
-        confidence = F.when(hit, F.array_max(cols["probability"])).otherwise(confidence)
-    predictions = rows.select("specimen_id", "model_version", label.alias("predicted_label"),
-                              confidence.alias("confidence"))
+    rows = rows.withColumns({"model_name": F.lit("iris-rf"), "version": chosen})
+    scored = score_versions(rows, load_forests(nodes, versions, "iris-rf"), cleaning.FEATURES)
+    predictions = scored.select("specimen_id", F.col("version").alias("model_version"), "predicted_label",
+                                F.array_max("probability").alias("confidence"))
     return write_snapshot(spark, job_path(spark, data_dir, "tables", "unlabelled_predictions"), predictions)
 
 

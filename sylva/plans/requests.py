@@ -12,7 +12,7 @@ from sylva.functions.vectors import vector_sum
 from sylva.operators import cleaning, features, payloads, routing
 from sylva.operators.batch_model import apply_batch_model as run_batch_model
 from sylva.operators.cleaning import FEATURES
-from sylva.operators.forest import label_rows, load_forest, score_forest
+from sylva.operators.forest import VERSION_KEY, feature_order, label_rows, load_forest, score_forest
 from sylva.operators.server import REPLY_COLUMNS, Server
 from sylva.sources.storage import job_path, write_snapshot
 from sylva.sources.tables import read_table
@@ -102,7 +102,7 @@ def _forest(spark: SparkSession, data_dir: str, name: str, version: int):
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """One class name per bound request row, from iris-rf version 2, features bound by name."""
-    scored = score_forest(bound_rows(spark, data_dir), _forest(spark, data_dir, "iris-rf", 2))
+    scored = score_forest(bound_rows(spark, data_dir), _forest(spark, data_dir, "iris-rf", 2), CLIENT_ORDER)
     return scored.select("request_id", "row_idx", "predicted_label")
 
 
@@ -116,7 +116,9 @@ def encode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     d = decoded(spark, data_dir).where(
         (F.col("shape") != "frame") & F.col("error").isNull() & (F.col("app_name") != SUM_APP)
         & F.forall("matrix", lambda r: F.size(r) == len(CLIENT_ORDER)))
-    answers = label_rows(forest, F.col("matrix"), {n: i for i, n in enumerate(CLIENT_ORDER)})
+    d = d.withColumns({"model_name": F.lit("iris-rf"), "version": F.lit(2)}).join(
+        forest.withColumn("places", feature_order(CLIENT_ORDER)), VERSION_KEY)
+    answers = label_rows(F.col("matrix"), F.col("places"))
     return d.select("request_id", F.size("matrix").cast("int").alias("n_rows"),
                     payloads.encode_answers(answers).alias("reply"))
 

@@ -1,9 +1,10 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sylva.operators import forest_tables
-from sylva.operators.forest import load_forests, score_forest
+from sylva.operators.forest import load_forest, load_forests, score_forest, score_versions
 from sylva.operators.portable import export_forests, load_exported_forests
 from sylva.sources.tables import FOREST_NODES, MODEL_VERSIONS
 
@@ -50,16 +51,16 @@ def _brute(x):
     return votes, [round(v, 9) for v in votes].index(best)
 
 
-def test_compiled_scores_equal_brute_force_under_both_feature_orders(spark):
+def test_scores_equal_brute_force_under_both_feature_orders(spark):
     nodes = _nodes(spark, "m", 1, NAMES_A).unionByName(_nodes(spark, "m", 2, NAMES_B))
-    forests = load_forests(nodes, _registry(spark))
     rnd = random.Random(3)
     rows = [(i, *[round(rnd.uniform(0, 8), 1) for _ in range(4)]) for i in range(300)]
     rows += [(1000, 5.0, 1.0, 2.5, 1.0)]  # values exactly on thresholds go left
     df = spark.createDataFrame(rows, "id long, sepal_length double, sepal_width double, "
                                      "petal_length double, petal_width double")
-    for key in [("m", 1), ("m", 2)]:
-        got = {r.id: r for r in score_forest(df, forests[key]).collect()}
+    for version in (1, 2):
+        forest = load_forest(nodes, _registry(spark), "m", version)
+        got = {r.id: r for r in score_forest(df, forest, NAMES_A).collect()}
         for row in rows:
             x = dict(zip(NAMES_A, row[1:]))
             votes, pred = _brute(x)
@@ -69,6 +70,28 @@ def test_compiled_scores_equal_brute_force_under_both_feature_orders(spark):
             assert abs(sum(got[row[0]].probability) - 1.0) < 1e-9
 
 
+def test_each_row_meets_its_own_version(spark):
+    nodes = _nodes(spark, "m", 1, NAMES_A).unionByName(_nodes(spark, "m", 2, NAMES_B).where("tree_id = 0"))
+    df = spark.createDataFrame([("m", 1, 6.0, 1.0, 3.0, 0.5), ("m", 2, 6.0, 1.0, 3.0, 0.5), ("m", 3, 6.0, 1.0, 3.0, 0.5)],
+                               "model_name string, version int, sepal_length double, sepal_width double, "
+                               "petal_length double, petal_width double")
+    got = {r.version: r.votes for r in score_versions(df, load_forests(nodes, _registry(spark)), NAMES_A).collect()}
+    assert got == {1: pytest.approx([7 / 8 + 0.25 + 0.2, 0.25 + 0.4, 1 / 8 + 0.5 + 0.4]), 2: pytest.approx([7 / 8, 0, 1 / 8])}
+
+
+def test_split_without_a_child_answers_as_a_leaf(spark):
+    nodes = _nodes(spark, "m", 1, NAMES_A).where("tree_id = 0 and node_id <> 4")
+    df = spark.createDataFrame([(6.0, 1.0, 3.0, 0.5)], "sepal_length double, sepal_width double, "
+                                                       "petal_length double, petal_width double")
+    row = score_forest(df, load_forest(nodes, _registry(spark), "m", 1), NAMES_A).first()
+    assert row.votes == pytest.approx([8 / 16, 5 / 16, 3 / 16])
+
+
+def test_unknown_forest_is_an_error(spark):
+    with pytest.raises(KeyError):
+        load_forest(_nodes(spark, "m", 1, NAMES_A), _registry(spark), "m", 9)
+
+
 def test_tie_goes_to_lowest_index(spark):
     from sylva.functions.vectors import argmax_index
 
@@ -86,8 +109,8 @@ def test_export_round_trip_scores_the_same(spark, scratch):
     df = spark.createDataFrame([(i, i / 3.0, 1.0, i / 2.0, i / 10.0) for i in range(30)],
                                "id long, sepal_length double, sepal_width double, petal_length double, "
                                "petal_width double")
-    a = sorted((r.id, r.votes) for r in score_forest(df, exported[("m", 1)]).collect())
-    b = sorted((r.id, r.votes) for r in score_forest(df, direct[("m", 1)]).collect())
+    a = sorted((r.id, r.votes) for r in score_forest(df, exported, NAMES_A).collect())
+    b = sorted((r.id, r.votes) for r in score_forest(df, direct, NAMES_A).collect())
     assert a == b
 
 
