@@ -3,44 +3,79 @@
 User code comes either as a function ``f(X) -> answers`` or as a class
 whose constructor loads the model and whose ``predict(X, feature_names)``
 answers a whole batch. It runs in an iterator Pandas UDF: the class is
-built once per task (never per row or per batch), batches arrive through
-Arrow, and each answer stays aligned with its own row. A batch whose answer
-count differs from its size fails the job rather than misalign answers.
+built once per worker process (never per task, batch or row), batches arrive
+through Arrow, and each answer stays aligned with its own row. A batch whose
+answer count differs from its size fails the job rather than misalign answers.
 """
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _loader(fn_or_class) -> Callable[[], Callable]:
-    if inspect.isclass(fn_or_class):
-        def load():
-            model = fn_or_class()
-            return model.predict
-        return load
-    return lambda: (lambda X, names=None: fn_or_class(X))
+class MisalignedAnswers(ValueError):
+    """A model gave more or fewer answers than it got vectors."""
+
+
+@cache
+def _loaded(model_class: type) -> Callable:
+    """The ``predict`` of a model that stays loaded while its worker process lives."""
+    return model_class().predict
+
+
+def _answers(predict: Callable, X: list, names: list[str] | None) -> list:
+    answers = list(predict(X, names))
+    if len(answers) != len(X):
+        raise MisalignedAnswers(f"model answered {len(answers)} values for a batch of {len(X)}")
+    return answers
+
+
+def _row_by_row(predict: Callable, X: list, names: list[str] | None) -> list[tuple]:
+    """An answer or the text of an exception for each vector, asked one at a time."""
+    out = []
+    for x in X:
+        try:
+            out.append((_answers(predict, [x], names)[0], None))
+        except MisalignedAnswers:
+            raise
+        except Exception as e:
+            out.append((None, str(e) or type(e).__name__))
+    return out
 
 
 def apply_batch_model(df: DataFrame, array_col: str, fn_or_class, out: str = "answer",
-                      return_type: str = "double", feature_names: Sequence[str] | None = None) -> DataFrame:
-    """Append ``out``: the user code's answer for each row's vector, computed a batch at a time."""
-    load = _loader(fn_or_class)
+                      return_type: str = "double", feature_names: Sequence[str] | None = None,
+                      error: str | None = None) -> DataFrame:
+    """Append ``out``: the user code's answer for each row's vector, computed a batch at a time.
+
+    An exception in user code ends the job, unless ``error`` names a column for
+    its text: then a failing batch is asked again row by row, and only the rows
+    that fail by themselves lose their answer.
+    """
     names = list(feature_names) if feature_names else None
 
-    @F.pandas_udf(return_type)
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        predict = load()
+    @F.pandas_udf(f"answer {return_type}, error string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        predict = _loaded(fn_or_class) if inspect.isclass(fn_or_class) else lambda X, names: fn_or_class(X)
         for batch in batches:
             X = [list(v) if v is not None else None for v in batch]
-            answers = list(predict(X, names))
-            if len(answers) != len(X):
-                raise ValueError(f"model answered {len(answers)} values for a batch of {len(X)}")
-            yield pd.Series(answers)
+            try:
+                rows = [(a, None) for a in _answers(predict, X, names)]
+            except MisalignedAnswers:
+                raise
+            except Exception:
+                if error is None:
+                    raise
+                rows = _row_by_row(predict, X, names)
+            yield pd.DataFrame(rows, columns=["answer", "error"])
 
-    return df.withColumn(out, run(F.col(array_col)))
+    answered = df.withColumn(out, run(F.col(array_col)))
+    if error is not None:
+        answered = answered.withColumn(error, F.col(out)["error"])
+    return answered.withColumn(out, F.col(out)["answer"])

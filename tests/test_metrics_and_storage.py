@@ -1,7 +1,10 @@
+import os
 import sys
+import uuid
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from sylva.operators import batch_model, metrics
 from sylva.sources.storage import merge_by_key
@@ -60,3 +63,23 @@ def test_batch_model_with_wrong_answer_count_fails(spark):
     df = spark.createDataFrame([(i, [1.0]) for i in range(10)], "i long, v array<double>")
     with pytest.raises(Exception):
         batch_model.apply_batch_model(df, "v", ShortModel).collect()
+
+
+def test_batch_model_loads_once_per_worker(spark, scratch):
+    class Logged:
+        def __init__(self):
+            open(f"{scratch}/{os.getpid()}-{uuid.uuid4().hex}", "w").close()
+
+        def predict(self, X, names=None):
+            return [float(os.getpid())] * len(X)
+
+    df = spark.range(64).repartition(16).select(F.array(F.col("id").cast("double")).alias("v"))
+    workers = {int(r.answer) for r in batch_model.apply_batch_model(df, "v", Logged).collect()}
+    assert sorted(int(name.split("-")[0]) for name in os.listdir(scratch)) == sorted(workers)
+
+
+def test_failing_row_keeps_the_answers_of_others(spark):
+    df = spark.createDataFrame([(i, [1.0 / (i + 1)] if i != 7 else []) for i in range(20)], "i long, v array<double>")
+    out = batch_model.apply_batch_model(df.coalesce(1), "v", lambda X: [x[0] for x in X], error="why").collect()
+    assert {r.i: r.answer for r in out} == {i: 1.0 / (i + 1) if i != 7 else None for i in range(20)}
+    assert [r.i for r in out if r.why] == [7]
