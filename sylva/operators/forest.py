@@ -81,6 +81,8 @@ def pack_nodes(nodes: DataFrame, signatures: DataFrame) -> DataFrame:
         _pack_tree, f"model_name string, version int, {_TREE}")
     forests = trees.groupBy(*VERSION_KEY).agg(
         F.array_sort(F.collect_list(F.struct(*[c for c in trees.columns if c not in VERSION_KEY]))).alias("trees"))
+    votes = F.flatten(F.transform("trees", lambda t: t["votes"]))
+    forests = forests.withColumn("num_classes", F.array_max(F.transform(votes, lambda v: F.size(v))))
     packed = forests.join(signatures.select(*VERSION_KEY, "feature_names", "class_labels"), VERSION_KEY)
     return small_side(packed, rows=F.sum(F.aggregate("trees", F.lit(0), lambda n, t: n + F.size(t["left"]))))
 
@@ -90,10 +92,12 @@ def load_forests(forest_nodes: DataFrame, model_versions: DataFrame, model_name:
     registry = current_versions(model_versions).where(F.col("kind") == "forest")
     if model_name is not None:
         registry = registry.where(F.col("model_name") == model_name)
-    signatures = registry.select(*VERSION_KEY, *[
-        F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("feature_names", "class_labels")])
-    nodes = distinct_nodes(forest_nodes).join(
-        signatures.select(*VERSION_KEY, F.size("class_labels").alias("num_classes")), VERSION_KEY)
+    signatures = registry.select(*VERSION_KEY, F.coalesce("feature_names", F.array().cast("array<string>")).alias(
+        "feature_names"), "class_labels")
+    nodes = distinct_nodes(forest_nodes).join(signatures.select(*VERSION_KEY, "class_labels"), VERSION_KEY)
+    # A version that names no classes still votes for as many as its nodes count.
+    nodes = nodes.withColumn("num_classes", F.coalesce(F.when(F.col("class_labels").isNull(), F.size("class_counts")).otherwise(
+        F.size("class_labels")), F.lit(0)))
     classes = F.when(F.col("num_classes") > 0, F.sequence(F.lit(0), F.col("num_classes") - 1)).otherwise(
         F.array().cast("array<int>"))
     counts = F.transform(classes, lambda c: F.coalesce(F.get("class_counts", c), F.lit(0.0)))
@@ -129,7 +133,7 @@ def row_votes(matrix: Column, order: Column) -> Column:
     """
     # The rows are put in order first: inside the walk that would be done again at every split.
     ordered = F.transform(matrix, lambda row: F.transform(order, lambda k: F.get(row, k)))
-    return F.transform(ordered, lambda row: _votes(row, F.col("trees"), F.size("class_labels")))
+    return F.transform(ordered, lambda row: _votes(row, F.col("trees"), F.col("num_classes")))
 
 
 def label_rows(matrix: Column, order: Column) -> Column:
