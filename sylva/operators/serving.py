@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.sources.storage import read_snapshot, write_snapshot
+from sylva.sources.storage import add_part, read_merged
 
 REPLY_FIELDS = ("status", "latency_us", "output", "replied_at", "model_name", "model_version")
 
@@ -61,17 +64,21 @@ def merge_reply_facts(spark: SparkSession, table_dir: str, requests: DataFrame,
         F.max_by(F.struct("attempt", *REPLY_FIELDS), "attempt").alias("_final"))
     arrived = requests.select("request_id", F.col("app_name").alias("_app"), F.col("received_at").alias("_at"))
     rows = arrived.join(incoming, "request_id", "full")
-    current = read_snapshot(spark, table_dir)
     no_attempts = F.array().cast("array<int>")
+    current = read_merged(spark, table_dir, ["request_id"])
     if current is None:
-        merged = rows.select("request_id", F.col("_app").alias("app_name"), F.col("_at").alias("received_at"),
-                             F.coalesce("_attempts", no_attempts).alias("attempt_list"), F.col("_final").alias("final"))
+        changed = rows.select("request_id", F.col("_app").alias("app_name"), F.col("_at").alias("received_at"),
+                              F.coalesce("_attempts", no_attempts).alias("attempt_list"), F.col("_final").alias("final"))
     else:
         newer = F.col("final").isNull() | (F.col("_final.attempt") > F.col("final.attempt"))
-        merged = current.join(rows, "request_id", "full").select(
-            "request_id", F.coalesce("app_name", "_app").alias("app_name"),
-            F.coalesce("received_at", "_at").alias("received_at"),
-            F.array_sort(F.array_union(F.coalesce("attempt_list", no_attempts), F.coalesce("_attempts", no_attempts)))
-            .alias("attempt_list"),
-            F.when(newer, F.col("_final")).otherwise(F.col("final")).alias("final"))
-    return write_snapshot(spark, table_dir, merged).where(F.col("received_at").isNotNull())
+        merged = {
+            "app_name": F.coalesce("app_name", "_app"),
+            "received_at": F.coalesce("received_at", "_at"),
+            "attempt_list": F.array_sort(F.array_union(F.coalesce("attempt_list", no_attempts),
+                                                       F.coalesce("_attempts", no_attempts))),
+            "final": F.when(newer, F.col("_final")).otherwise(F.col("final")),
+        }
+        same = [value.eqNullSafe(F.col(name)) for name, value in merged.items()]
+        changed = rows.join(current, "request_id", "left").where(~reduce(and_, same)).select(
+            "request_id", *(value.alias(name) for name, value in merged.items()))
+    return add_part(spark, table_dir, changed, ["request_id"]).where(F.col("received_at").isNotNull())

@@ -3,10 +3,10 @@
 The standard recipe has five stages: assemble the features in a declared
 order, index labels (most frequent first), index vector slots with few
 distinct values as categories, a random forest, and a map from class index
-back to label. Label and slot indexes are learned on all clean rows before
-any split, so every label is known to every fold; the recipe then carries
-those fitted indexers and an unfitted forest. Each saved model has a
-signature file with its ordered feature names and class labels.
+back to label. Where rows are split, label and slot indexes are learned on all
+clean rows first, so every label is known to every fold. A saved recipe has
+learned nothing, so that a later job can fit it on rows with new labels. Each
+saved model has a signature file with its ordered feature names and class labels.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def fit_indexers(df: DataFrame, features: Sequence[str], label: str = "label", m
     labels = StringIndexer(inputCol=label, outputCol="label_index", stringOrderType="frequencyDesc",
                            handleInvalid="error").fit(df)
     slots = VectorIndexer(inputCol="features_vec", outputCol="features_idx", maxCategories=max_categories,
-                          handleInvalid="error").fit(assembler.transform(df))
+                          handleInvalid="keep").fit(assembler.transform(df))
     return assembler, labels, slots
 
 
@@ -78,17 +78,23 @@ def recipe(df: DataFrame, features: Sequence[str], label: str = "label",
     return Pipeline(stages=[assembler, labels, slots, rf, back])
 
 
-def unfitted_recipe(features: Sequence[str], label: str = "label", profile: ForestProfile = STANDARD,
-                    labels: Sequence[str] | None = None) -> Pipeline:
-    """The five stages with nothing fitted; ``labels`` names the classes for the last stage."""
+def unfitted_recipe(features: Sequence[str], label: str = "label", profile: ForestProfile = STANDARD) -> Pipeline:
+    """The five stages with nothing learned yet: ``fit_recipe`` fits them on rows with any labels."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features_vec", handleInvalid="error")
     indexer = StringIndexer(inputCol=label, outputCol="label_index", stringOrderType="frequencyDesc",
                             handleInvalid="error")
-    slots = VectorIndexer(inputCol="features_vec", outputCol="features_idx", maxCategories=4, handleInvalid="error")
-    back = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=list(labels or []))
+    slots = VectorIndexer(inputCol="features_vec", outputCol="features_idx", maxCategories=4, handleInvalid="keep")
+    back = IndexToString(inputCol="prediction", outputCol="predicted_label")
     return Pipeline(stages=[assembler, indexer, slots, forest(profile, features="features_idx"), back])
 
 
+def fit_recipe(pipe: Pipeline, rows: DataFrame) -> PipelineModel:
+    """Fit an unfitted recipe; its last stage then names the classes found in ``rows``."""
+    model = pipe.fit(rows)
+    back = model.stages[-1].copy().setLabels(signature(model)["class_labels"])
+    return PipelineModel([*model.stages[:-1], back])
+
+
 def signature(model: PipelineModel) -> dict:
     """Ordered feature names and class labels of a fitted five-stage model."""
     assembler = model.stages[0]

@@ -12,7 +12,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.operators import cleaning, features, metrics, sampling, training
+from sylva.operators import cleaning, metrics, sampling, training
 from sylva.operators.cleaning import FEATURES
 from sylva.sources.storage import path_exists, job_path, write_snapshot
 from sylva.sources.tables import read_table
@@ -25,9 +25,12 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.typed_specimens(read_table(spark, data_dir, "specimens"))
 
 
+def _labelled(typed: DataFrame) -> DataFrame:
+    return typed.where(F.col("reason").isNull()).select("specimen_id", *FEATURES, "label")
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _typed(spark, data_dir).where(F.col("reason").isNull()).select("specimen_id", *FEATURES, "label")
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return _labelled(_typed(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _one_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
@@ -39,15 +42,15 @@ def train_evaluate_save_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows that fail a cast or lack a label go to a quarantine table with their reason.
     """
-    typed = _typed(spark, data_dir)
+    typed = _typed(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     write_snapshot(spark, job_path(spark, data_dir, "tables", "training_quarantine"),
                    typed.where(F.col("reason").isNotNull()).select("specimen_id", "reason"))
-    clean = _clean(spark, data_dir)
+    clean = _labelled(typed)
     pipe = training.recipe(clean, FEATURES)
     split = sampling.split_weighted(clean, "specimen_id", (0.7, 0.3), seed=42).persist(StorageLevel.MEMORY_AND_DISK)
     model = pipe.fit(split.where(F.col("split") == "train"))
     training.save_model(model, job_path(spark, data_dir, *STANDARD_MODEL))
-    pipe.write().overwrite().save(job_path(spark, data_dir, *STANDARD_RECIPE))
+    training.unfitted_recipe(FEATURES).write().overwrite().save(job_path(spark, data_dir, *STANDARD_RECIPE))
     test = model.transform(split.where(F.col("split") == "test"))
     acc = metrics.accuracy(test).first()
     sizes = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count("*").alias("n")).collect()}
@@ -55,7 +58,7 @@ def train_evaluate_save_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = training.signature(model)["class_labels"]
     accuracy = acc["accuracy"] if acc["accuracy"] is not None else 0.0
     split.unpersist()
-    clean.unpersist()
+    typed.unpersist()
     return _one_row(spark, "n_clean bigint, n_train bigint, n_test bigint, num_classes int, num_trees int, "
                            "holdout_accuracy double, holdout_error double",
                     (n_train + n_test, n_train, n_test, len(labels), training.forest_stage(model).getNumTrees,
@@ -65,7 +68,7 @@ def train_evaluate_save_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _standard_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     path = job_path(spark, data_dir, *STANDARD_MODEL)
     if not path_exists(spark, path):
-        train_evaluate_save_forest(spark, data_dir)
+        raise FileNotFoundError(f"no saved model at {path}: run train_evaluate_save_forest first")
     return PipelineModel.load(path)
 
 
@@ -91,9 +94,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard forest on all clean labelled specimens; size and depth of each fitted tree."""
     clean = _clean(spark, data_dir)
-    labels = [r.label for r in features.index_labels(clean).orderBy("label_index").collect()]
-    pipe = training.unfitted_recipe(FEATURES, labels=labels)
-    model = pipe.fit(clean)
+    model = training.fit_recipe(training.unfitted_recipe(FEATURES), clean)
     training.save_model(model, job_path(spark, data_dir, "models", "full_standard_forest"))
     clean.unpersist()
     stats = training.tree_stats(training.forest_stage(model))
@@ -103,8 +104,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_staged_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the five-stage model in one go on all clean rows and apply it to them."""
     clean = _clean(spark, data_dir)
-    labels = [r.label for r in features.index_labels(clean).orderBy("label_index").collect()]
-    model = training.unfitted_recipe(FEATURES, labels=labels).fit(clean)
+    model = training.fit_recipe(training.unfitted_recipe(FEATURES), clean)
     return model.transform(clean).select("specimen_id", "label", "predicted_label")
 
 
@@ -112,9 +112,8 @@ def refit_saved_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the training recipe, load it back as a later job would, fit it on the clean rows and score them."""
     clean = _clean(spark, data_dir)
     path = job_path(spark, data_dir, "models", "refit_recipe")
-    training.recipe(clean, FEATURES).write().overwrite().save(path)
-    loaded = Pipeline.load(path)
-    model = loaded.fit(clean)
+    training.unfitted_recipe(FEATURES).write().overwrite().save(path)
+    model = training.fit_recipe(Pipeline.load(path), clean)
     return model.transform(clean).select("specimen_id", "label", "predicted_label")
 
 

@@ -1,9 +1,12 @@
-"""Where jobs keep their outputs, and snapshot tables that merge by key.
+"""Where jobs keep their outputs, and tables that merge by key.
 
-Jobs write models, quarantine tables, scored tables, stream sinks and
-checkpoints under one shared root: the folder the session names in
+Intermediate tables go to the shared folder that the session names in
 ``spark.checkpoint.dir``. Only a local session without that setting gets a
 fresh private folder; a cluster session must name a shared one.
+
+Lasting outputs (models, tables, stream sinks and their checkpoints) go to the
+folder named in ``spark.sylva.output.dir``, where later applications find them.
+Without that setting they lie in the shared folder too.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+OUTPUT_SETTING = "spark.sylva.output.dir"
+
 _VERSION_DIR = re.compile(r"^v(\d{8})$")
 
 
@@ -42,7 +47,8 @@ def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     set finds its earlier tables and stream checkpoints.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return work_path(spark, "sylva", tag, *parts)
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return "/".join([root.rstrip("/") if root else work_root(spark), "sylva", tag, *parts])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -98,6 +104,28 @@ def write_snapshot(spark: SparkSession, table_dir: str, df: DataFrame) -> DataFr
     return spark.read.parquet(path)
 
 
+def read_merged(spark: SparkSession, table_dir: str, key: Sequence[str]) -> DataFrame | None:
+    """A table that merges add to: per key, the row of the latest complete part."""
+    parts = [f"{table_dir}/v{v:08d}" for v, done in _versions(spark, table_dir) if done]
+    if not parts:
+        return None
+    rows = spark.read.parquet(*parts)
+    if len(parts) == 1:
+        return rows
+    cols = [c for c in rows.columns if c not in key]
+    part = F.regexp_extract(F.col("_metadata.file_path"), r"/v(\d{8})/[^/]*$", 1)
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*cols), part).alias("_w")).select(*key, "_w.*")
+
+
+def add_part(spark: SparkSession, table_dir: str, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add new and changed rows, one per key, to a merged table and return the whole table.
+
+    Rows written before are not written again, so a merge costs what it changes.
+    """
+    write_snapshot(spark, table_dir, changed)
+    return read_merged(spark, table_dir, key)
+
+
 def merge_by_key(
     spark: SparkSession,
     table_dir: str,
@@ -105,19 +133,18 @@ def merge_by_key(
     key: Sequence[str],
     prefer: Column | str,
 ) -> DataFrame:
-    """Upsert ``incoming`` into a snapshot table: one row per key, the row with the largest ``prefer`` wins.
+    """Upsert ``incoming`` into a merged table: one row per key, the row with the largest ``prefer`` wins.
 
     The winner depends only on the rows, so merging the same rows again, or the
     same rows in several batches in any order, gives the same table.
     """
-    current = read_snapshot(spark, table_dir)
-    rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    rows = rows.dropDuplicates()
-    order = F.col(prefer) if isinstance(prefer, str) else prefer
-    cols = [c for c in rows.columns if c not in key]
-    winner = (
-        rows.groupBy(*key)
-        .agg(F.max_by(F.struct(*cols), F.struct(order, F.struct(*cols))).alias("_w"))
-        .select(*key, "_w.*")
-    )
-    return write_snapshot(spark, table_dir, winner)
+    current = read_merged(spark, table_dir, key)
+    names = incoming.columns if current is None else current.columns
+    cols = [c for c in names if c not in key]
+    rank = F.struct((F.col(prefer) if isinstance(prefer, str) else prefer).alias("_order"), F.struct(*cols).alias("_row"))
+    best = incoming.groupBy(*key).agg(F.max(rank).alias("_new"))
+    if current is not None:
+        old = current.select(*(F.col(k).alias(f"_old_{k}") for k in key), rank.alias("_old"))
+        same_key = [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in key]
+        best = best.join(old, same_key, "left").where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
+    return add_part(spark, table_dir, best.select(*key, "_new._row.*"), key)
