@@ -47,7 +47,8 @@ def remove_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     while {id_name, places_name} & set(columns):
         id_name, places_name = id_name + "_", places_name + "_"
     places = written(repeated_windows(docs, doc_id=doc_id, text=text), "later-windows").toDF(id_name, places_name)
-    joined = docs.join(places, docs[doc_id] == places[id_name], "left").drop(id_name)
+    # The places grow with the corpus, so they are dealt out at every size and never broadcast.
+    joined = docs.join(places.hint("merge"), docs[doc_id] == places[id_name], "left").drop(id_name)
     at = columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
