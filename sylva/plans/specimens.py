@@ -25,6 +25,20 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.validate_inputs(specimens(spark, data_dir))
 
 
+def site_export_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collection site, the shares of specimens with a bad measurement, by the first bad one, and without a label.
+
+    Shows which sites' exports need fixing.
+    """
+    typed = cleaning.typed_specimens(specimens(spark, data_dir)).withColumn("bad", cleaning.first_failing_feature())
+    share = lambda condition: F.count_if(condition) / F.count("*")
+    return typed.groupBy("site").agg(
+        F.count("*").alias("n"),
+        share(F.col("bad").isNotNull()).alias("quarantined"),
+        *(share(F.col("bad") == f).alias(f"bad_{f}") for f in FEATURES),
+        share(F.col("label").isNull()).alias("unlabelled"))
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five specimens in collection order, as a training script previews its input."""
     rows = cleaning.distinct_specimens(specimens(spark, data_dir))

@@ -13,6 +13,7 @@ from sylva.sources.tables import read_table
 
 BATCH_JOBS = [
     specimens.cast_features, specimens.validate_inputs, specimens.preview_rows, specimens.assemble_vector,
+    specimens.site_export_quality,
     specimens.extract_features, specimens.labeled_dataset, specimens.index_labels, specimens.index_categorical,
     specimens.standard_scale, specimens.class_balance, specimens.label_variant_audit, specimens.feature_profile,
     specimens.feature_quantiles, specimens.random_features, specimens.split_weighted, specimens.split_exact,
@@ -37,7 +38,7 @@ BATCH_JOBS = [
 
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda j: j.__name__)
 def test_job_runs_on_odd_rows(spark, data_root, job):
-    job(spark, os.path.join(data_root, "odd")).count()
+    job(spark, os.path.join(data_root, "odd")).write.format("noop").mode("overwrite").save()
 
 
 def test_validate_marks_exactly_the_training_rows(spark, small_dir):
