@@ -4,7 +4,8 @@ A document is the set of its word shingles. Several independent trees branch the
 documents by minwise tokens, the shingles that come first in a random order: sets that
 share much also share most of those. A node that holds few documents is compared
 exhaustively, a larger one branches on with the next token. What looks alike there
-forms loose groups, in which links are confirmed on the full shingle sets.
+forms loose groups, in which links are confirmed on the full shingle sets. In groups too
+large to compare every pair, those that are still apart meet at their rarest common shingle.
 """
 
 from __future__ import annotations
@@ -194,31 +195,33 @@ def _token(place: Column) -> Column:
     return F.get(F.col("tokens"), place)
 
 
-def chosen_paths(sketches: DataFrame) -> DataFrame:
-    """The leaf nodes (node, doc_id) of all trees that hold more than one document."""
+def chosen_paths(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The leaf nodes (node, doc_id) of all trees that hold more than one document, and links (a, b) in place of very large ones.
+
+    Documents of a large node at full depth share all tokens of its path, so they belong
+    to one loose group without a comparison.
+    """
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     rows = sketches.select("doc_id", "tokens", trees).select(F.xxhash64("tree", _token(F.col("tree") * DEPTH)).alias("node"), "doc_id", "tree")
-    leaves = []
+    leaves, links = [], sketches.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
     for level in range(1, DEPTH + 1):
         counted = written(_counted(rows, "tree-nodes"), "tree-level")
-        if level == DEPTH:
-            leaves.append(_split_large(counted, NODE))
-            break
         leaves.append(counted.where(F.col("n") <= NODE).select("node", "doc_id"))
         large = counted.where(F.col("n") > NODE)
-        if large.isEmpty():
+        if level == DEPTH:
+            links = large.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+        if level == DEPTH or large.isEmpty():
             break
         rows = large.join(sketches, "doc_id").select(F.xxhash64("node", _token(F.col("tree") * DEPTH + level)).alias("node"), "doc_id", "tree")
-    return reduce(DataFrame.unionByName, leaves)
+    return reduce(DataFrame.unionByName, leaves), links
 
 
 def _in_nodes(rows: DataFrame) -> DataFrame:
     return rows.repartition("node").sortWithinPartitions("node", "doc_id")
 
 
-def _group_rows(groups: DataFrame, sketches: DataFrame) -> DataFrame:
+def _group_rows(counted: DataFrame, sketches: DataFrame) -> DataFrame:
     """Which documents to compare on full sets: each loose group, or parts of a large one dealt by minwise tokens."""
-    counted = written(_counted(groups.select(F.col("component").alias("node"), F.col("id").alias("doc_id")), "loose-groups"), "loose-group-sizes")
     large = counted.where(F.col("n") > GROUP)
     rows = counted.where(F.col("n") <= GROUP).select("node", "doc_id")
     if large.isEmpty():
@@ -230,6 +233,33 @@ def _group_rows(groups: DataFrame, sketches: DataFrame) -> DataFrame:
     return rows.unionByName(_split_large(_counted(dealt, "large-groups"), GROUP)).unionByName(whole)
 
 
+def _links_between(sets: DataFrame, groups: DataFrame, share: int) -> DataFrame:
+    """All links between sets (node, doc_id, shingles) of the same node that ``groups`` (id, component) does not connect yet.
+
+    The shingles of each set are ordered by how many sets of the node have them, rarest
+    first. From the first shingle that two sets share, both must have enough left to reach
+    the least intersection; only pairs that meet so are compared in full.
+    """
+    component = F.coalesce("component", "doc_id").alias("component")
+    sets = written(sets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("node", "doc_id", component, F.size("shingles").alias("n"), "shingles"), "large-group-sets")
+    each = sets.select("node", "doc_id", "component", "n", F.explode("shingles").alias("shingle"))
+    common = written(each.groupBy("node", "shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "common-shingles")
+    # Shingles of one set only come first; they meet nothing and are left out.
+    ranked = each.join(common, ["node", "shingle"]).groupBy("node", "doc_id", "component", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
+    placed = ranked.select("node", "doc_id", "component", "n", F.size("ranked").alias("size"), F.posexplode("ranked").alias("place", "s"))
+    early = written(placed.select("node", "doc_id", "component", "n", "s.shingle", (F.col("size") - F.col("place")).alias("left")).where(f"100L * left >= {share} * n"), "early-shingles")
+    # At least one of two sets lies outside the most frequent component of a shingle, and the smaller one has the shingle very early.
+    by_component = early.groupBy("node", "shingle", "component").agg(F.count("*").alias("holders"), F.max(F.expr(f"{100 + share}L * left >= {2 * share} * n")).alias("very_early"))
+    meeting = by_component.groupBy("node", "shingle").agg(F.max_by("component", "holders").alias("most"), F.count("*").alias("components"), F.max("very_early").alias("very_early"))
+    meeting = written(meeting.where("components > 1 and very_early").select("node", "shingle", "most"), "meeting-shingles")
+    one = early.join(meeting, ["node", "shingle"]).where("component <> most").select("node", "shingle", *(F.col(c).alias(f"one_{c}") for c in ("doc_id", "component", "n", "left")))
+    near = one.join(early, ["node", "shingle"]).where(f"component <> one_component and {100 + share}L * least(left, one_left) >= {share} * (n + one_n)")
+    pairs = written(near.select(F.greatest("doc_id", "one_doc_id").alias("a"), F.least("doc_id", "one_doc_id").alias("b")).distinct(), "meeting-pairs")
+    full = sets.select("doc_id", "n", "shingles")
+    both = pairs.join(full.toDF("a", "n_a", "in_a"), "a").join(full.toDF("b", "n_b", "in_b"), "b")
+    return both.where((100 + share) * F.size(F.array_intersect("in_a", "in_b")) >= share * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 5, share: int = 80) -> DataFrame:
     """One row per document: the size of its shingle set and the smallest id it is connected with.
 
@@ -245,8 +275,10 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     same = written(some.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("like")), "equal-sets")
     single = written(some.join(same.select(F.col("like").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "tokens").dropDuplicates(["doc_id"]), "distinct-sets")
     least = share / 100 - 4 * (share / 100 * (1 - share / 100) / TOKENS) ** 0.5  # four standard errors below
-    alike = _in_nodes(chosen_paths(single).join(single, "doc_id")).mapInArrow(_by_group(_look_alike(least)), "a long, b long")
-    compare = written(_group_rows(connected_components(alike), single), "compared")
+    leaves, known = chosen_paths(single)
+    alike = _in_nodes(leaves.join(single, "doc_id")).mapInArrow(_by_group(_look_alike(least)), "a long, b long").unionByName(known)
+    loose = written(_counted(connected_components(alike).select(F.col("component").alias("node"), F.col("id").alias("doc_id")), "loose-groups"), "loose-group-sizes")
+    compare = written(_group_rows(loose, single), "compared")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -254,8 +286,12 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("doc_id"), lists], ["node", "doc_id", "shingles"])
 
-    full = rows.join(compare, "doc_id").select("node", "doc_id", "text").mapInArrow(sets, "node long, doc_id long, shingles array<long>")
-    links = _in_nodes(full).mapInArrow(_by_group(_confirmed(share)), "a long, b long")
+    full = lambda members: rows.join(members, "doc_id").select("node", "doc_id", "text").mapInArrow(sets, "node long, doc_id long, shingles array<long>")
+    links = _in_nodes(full(compare)).mapInArrow(_by_group(_confirmed(share)), "a long, b long")
+    large = loose.where(F.col("n") > GROUP).select("node", "doc_id")
+    if not large.isEmpty():
+        links = written(links, "confirmed-links")
+        links = links.unionByName(_links_between(full(large), written(connected_components(links), "confirmed-groups"), share))
     groups = written(connected_components(links), "near-duplicate-groups")
     named = written(same.join(groups.withColumnRenamed("id", "like"), "like", "left").select("set_a", "set_b", "n_shingles", F.coalesce("component", "like").alias("component_id")), "named-sets")
     own = sketches.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
