@@ -18,9 +18,15 @@ from sylva.llm.scratch import written
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language: those without a letter go. Learns from the labels of the documents themselves."""
-    found = predict_languages(docs, fit_languages(docs), prediction="_language", score="_language_score")
-    return found.where(F.col("_language") != UNDETERMINED).select(*docs.columns)
+    """Documents in a language: those without a letter go, and a missing label is filled by the predicted one.
+
+    Learns from the labels of the documents themselves; where there are none, they stay missing.
+    """
+    model = fit_languages(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, model, prediction="_language", score="_language_score").where(F.col("_language") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
