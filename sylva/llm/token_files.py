@@ -48,15 +48,15 @@ class WordEncoder:
 
     The split never joins a character with the white space after it, so white space
     with the word behind it can be encoded by itself. Texts with other than ASCII white
-    space, and tokenizers that split or normalise otherwise, go through the library in
-    one piece. Strings of special tokens are ordinary text.
+    space or with one of the tokenizer's added tokens, and tokenizers that split or normalise
+    otherwise, go through the library in one piece.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         parts = json.loads(definition)
+        self.added = [t["content"] for t in parts.get("added_tokens") or ()]
         split = parts.get("pre_tokenizer") or {}
         self.by_word = not parts.get("normalizer") and split.get("type") == "ByteLevel" and not split["add_prefix_space"] and split.get("use_regex", True)
         self.words: dict[str, bytes] = {}
@@ -78,7 +78,7 @@ class WordEncoder:
         return b"".join([pieces[p] for p in parts])
 
     def encode(self, text: str) -> np.ndarray:
-        if not self.by_word or _OTHER_SPACE.search(text):
+        if not self.by_word or _OTHER_SPACE.search(text) or any(t in text for t in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
         words = _WORD.findall(text)
         new = set(words).difference(self.words)
