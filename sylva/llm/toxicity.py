@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sylva.llm.samples import bounded_sample, fold
-from sylva.llm.texts import ALNUM, SLICE_BYTES, slices, text_bytes
+from sylva.llm.texts import ALNUM, SLICE_BYTES, find_words, hash_words, slices, text_bytes
 
-#: A text is the set of its runs of so many lower-case bytes, so that parts of words count too.
+#: A text is the set of its words and of its runs of so many lower-case bytes, so that parts of words count too.
 GRAM = 5
+#: Hash buckets of words, and as many of runs.
 BUCKETS = 1 << 19
+PLACES = 2 * BUCKETS
+#: At most so many of them are weighed, each with a share of toxic texts at least so many standard errors from that of unlabelled ones.
 FEATURES = 1024
+LEAST_GAP = 4.5
 #: At most about so many toxic examples and unlabelled texts are learned from.
 TOXIC_SAMPLE = 3000
 UNLABELLED_SAMPLE = 9000
@@ -32,35 +36,37 @@ UNLABELLED_SAMPLE = 9000
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], np.uint32)
 
 
-def gram_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row and the hash bucket of every run of ``GRAM`` bytes, a stretch of text at a time.
+def term_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and the hash bucket of every word and of every run of ``GRAM`` bytes, a stretch of text at a time.
 
-    Characters other than letters and digits stand as one and the same.
+    In runs, characters other than letters and digits stand as one and the same.
     """
     data, bounds = text_bytes(column)
-    for at in range(0, len(data) - GRAM + 1, SLICE_BYTES):
-        low = ALNUM[data[at : at + SLICE_BYTES + GRAM - 1]].astype(np.uint32)
-        code = np.zeros(len(low) - GRAM + 1, np.uint32)
+    low, starts, ends, words = find_words(data, bounds, ALNUM)
+    yield np.repeat(np.arange(len(column)), np.diff(words)), (hash_words(low, starts, ends) % np.uint64(BUCKETS)).astype(np.int64)
+    for at in range(0, len(low) - GRAM + 1, SLICE_BYTES):
+        stretch = low[at : at + SLICE_BYTES + GRAM - 1].astype(np.uint32)
+        code = np.zeros(len(stretch) - GRAM + 1, np.uint32)
         for k in range(GRAM):
-            code += low[k : k + len(code)] * _FACTORS[k]
+            code += stretch[k : k + len(code)] * _FACTORS[k]
         code ^= code >> np.uint32(15)
-        row = np.repeat(np.arange(len(column)), np.diff(np.clip(bounds, at, at + len(low))))
+        row = np.repeat(np.arange(len(column)), np.diff(np.clip(bounds, at, at + len(stretch))))
         whole = row[: len(code)] == row[GRAM - 1 :]
-        yield row[: len(code)][whole], (code[whole] * np.uint32(0x2C1B3C6D) >> np.uint32(13)).astype(np.int64)
+        yield row[: len(code)][whole], BUCKETS + (code[whole] * np.uint32(0x2C1B3C6D) >> np.uint32(13)).astype(np.int64)
 
 
 @dataclass
 class ToxicityModel:
-    """Weights of the chosen runs of bytes; ``place`` maps a bucket to its weight, or to none."""
+    """Weights of the chosen words and runs of bytes; ``place`` maps a bucket to its weight, or to none."""
 
     place: np.ndarray
     weights: np.ndarray
     bias: float
 
     def present(self, column: pa.Array) -> np.ndarray:
-        """Which of the chosen runs each text holds."""
+        """Which of the chosen words and runs each text holds."""
         out = np.zeros((len(column), len(self.weights)), bool)
-        for row, bucket in gram_buckets(column):
+        for row, bucket in term_buckets(column):
             place = self.place[bucket]
             known = place >= 0
             out[row[known], place[known]] = True
@@ -99,20 +105,21 @@ def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, *,
 
 
 def _telling_buckets(examples: DataFrame, text: str, toxic: str, sizes: tuple[int, int]) -> np.ndarray:
-    """The buckets whose share of texts differs most between toxic and unlabelled ones, against what chance would give."""
+    """The buckets whose share of texts differs most between toxic and unlabelled ones, in standard errors."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *(np.unique(row * BUCKETS + bucket) for row, bucket in gram_buckets(batch.column(text)))]))
-            of_toxic = batch.column(toxic).to_numpy(zero_copy_only=False).astype(bool)[pairs // BUCKETS]
-            counts = [np.bincount(pairs[which] % BUCKETS, minlength=BUCKETS) for which in (of_toxic, ~of_toxic)]
+            pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *(np.unique(row * PLACES + bucket) for row, bucket in term_buckets(batch.column(text)))]))
+            of_toxic = batch.column(toxic).to_numpy(zero_copy_only=False).astype(bool)[pairs // PLACES]
+            counts = [np.bincount(pairs[which] % PLACES, minlength=PLACES) for which in (of_toxic, ~of_toxic)]
             held = np.flatnonzero(counts[0] + counts[1])
             yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[0][held]), pa.array(counts[1][held])], ["bucket", "toxic", "other"])
 
     counts = examples.select(text, toxic).mapInArrow(count, "bucket long, toxic long, other long").groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     share, base = F.col("toxic") / sizes[0], F.col("other") / sizes[1]
-    gap = F.abs(share - base) / F.sqrt((F.col("toxic") + F.col("other") + 1) / (sizes[0] + sizes[1]))
-    return np.array([r.bucket for r in counts.orderBy(gap.desc(), "bucket").limit(FEATURES).collect()], np.int64)
+    pooled = (F.col("toxic") + F.col("other")) / sum(sizes)
+    gap = F.abs(share - base) / F.sqrt(pooled * (1 + 1 / sum(sizes) - pooled) * (1 / sizes[0] + 1 / sizes[1]))
+    return np.array([r.bucket for r in counts.where(gap >= LEAST_GAP).orderBy(gap.desc(), "bucket").limit(FEATURES).collect()], np.int64)
 
 
 def fit_toxicity(examples: DataFrame, prior: float, *, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
@@ -123,7 +130,7 @@ def fit_toxicity(examples: DataFrame, prior: float, *, text: str = "text", toxic
     """
     prior = min(max(prior, 1e-4), 1 - 1e-4)
     sizes = {r[toxic]: r["count"] for r in examples.groupBy(toxic).count().collect()}
-    model = ToxicityModel(np.full(BUCKETS, -1, np.int32), np.zeros(0, np.float32), float(np.log(prior / (1 - prior))))
+    model = ToxicityModel(np.full(PLACES, -1, np.int32), np.zeros(0, np.float32), float(np.log(prior / (1 - prior))))
     if not sizes.get(True) or not sizes.get(False):
         return model
     buckets = _telling_buckets(examples, text, toxic, (sizes[True], sizes[False]))
