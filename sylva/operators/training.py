@@ -12,7 +12,6 @@ saved model has a signature file with its ordered feature names and class labels
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -42,11 +41,6 @@ STANDARD = ForestProfile()
 SHALLOW = ForestProfile(max_depth=2, feature_subset="sqrt", seed=0)
 
 
-def budget_depth(max_nodes: int) -> int:
-    """The deepest binary tree that never exceeds ``max_nodes`` nodes."""
-    return max(0, int(math.floor(math.log2(max_nodes + 1))) - 1)
-
-
 def forest(profile: ForestProfile = STANDARD, features: str = "features_vec", label: str = "label_index"
            ) -> RandomForestClassifier:
     return RandomForestClassifier(
@@ -123,8 +117,3 @@ def scored(model: PipelineModel, df: DataFrame) -> DataFrame:
 def tree_stats(model: RandomForestClassificationModel) -> list[tuple[int, float, int, int]]:
     """(tree_id, weight, num_nodes, depth) of each fitted tree."""
     return [(i, float(w), t.numNodes, t.depth) for i, (t, w) in enumerate(zip(model.trees, model.treeWeights))]
-
-
-def label_accuracy(df: DataFrame, label: str = "label", prediction: str = "predicted_label") -> float:
-    row = df.agg(F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("a")).first()
-    return float(row["a"]) if row["a"] is not None else 0.0

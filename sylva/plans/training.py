@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import math
-
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -12,8 +9,9 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.operators import cleaning, metrics, sampling, training
+from sylva.operators import cleaning, growing_forest, metrics, sampling, training
 from sylva.operators.cleaning import FEATURES
+from sylva.operators.growing_forest import GrowingForest, GrowthProfile
 from sylva.sources.storage import path_exists, job_path, write_snapshot
 from sylva.sources.tables import read_table
 
@@ -167,41 +165,32 @@ def grid_search_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_accuracy double, is_best boolean")
 
 
-def _log_loss(probability: str, label_index: str) -> F.Column:
-    p = F.get(F.col(probability), F.col(label_index))
-    return -F.log(F.greatest(F.coalesce(p, F.lit(0.0)), F.lit(1e-15)))
-
-
 def train_budgeted_forest_curve(spark: SparkSession, data_dir: str, steps: int = 500, size: int = 10,
                                 max_nodes: int = 100) -> DataFrame:
-    """A node-budgeted forest trained from sampled mini-batches, with loss and batch accuracy along the way.
+    """A node-budgeted forest grown from sampled mini-batches, with loss and batch accuracy along the way.
 
-    Spark ML cannot grow a tree batch by batch, so at each reported step the
-    forest is refitted on every row drawn so far (duplicates kept), with the
-    depth capped so no tree exceeds the node budget.
+    The forest learns every batch once, those between two reports together, and keeps its splits.
     """
     clean = _clean(spark, data_dir)
     split = sampling.exact_holdout(clean, "specimen_id", 0.33, seed=42).persist(StorageLevel.MEMORY_AND_DISK)
     pool = split.where(F.col("split") == "train")
     draws = sampling.sample_batches(pool.select("specimen_id"), "specimen_id", steps, size, seed=7)
-    batches = draws.join(pool, "specimen_id").persist(StorageLevel.MEMORY_AND_DISK)
-    profile = training.ForestProfile(max_depth=training.budget_depth(max_nodes), seed=0)
-    pipe = training.recipe(clean, FEATURES, profile=profile)
-    report = [1] + list(range(50, steps + 1, 50))
-    rows, model = [], None
-    for step in report:
-        model = pipe.fit(batches.where(F.col("step") <= step))
-        forest = training.forest_stage(model)
-        mean_nodes = sum(t.numNodes for t in forest.trees) / len(forest.trees)
-        batch = training.scored(model, batches.where(F.col("step") == step))
-        agg = batch.agg(F.avg(_log_loss("probability", "label_index")).alias("loss"),
-                        F.avg((F.col("label") == F.col("predicted_label")).cast("double")).alias("acc")).first()
-        rows.append([step, float(agg["loss"]), float(agg["acc"]), float(mean_nodes), None])
-    training.save_model(model, job_path(spark, data_dir, "models", "budgeted_forest"))
-    test = model.transform(split.where(F.col("split") == "test"))
-    rows[-1][4] = training.label_accuracy(test)
-    batches.unpersist()
-    split.unpersist()
-    return spark.createDataFrame([tuple(r) for r in rows],
-                                 "step int, loss double, batch_accuracy double, mean_nodes double, "
-                                 "test_accuracy double")
+    batches = draws.join(pool, "specimen_id").withColumn("draw", F.concat_ws("/", "step", "slot")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    forest = GrowingForest(FEATURES, growing_forest.cut_points(pool, FEATURES), GrowthProfile(max_nodes=max_nodes))
+    rows, learned = [], 0
+    for step in [1, *range(50, steps + 1, 50)]:
+        growing_forest.learn(forest, batches.where(F.col("step").between(learned + 1, step)), key="draw")
+        report = growing_forest.measure(forest, batches.where(F.col("step") == step), key="draw")
+        rows.append((step, report["loss"], report["accuracy"], forest.mean_nodes, None))
+        learned = step
+    test = growing_forest.measure(forest, split.where(F.col("split") == "test"), key="specimen_id")
+    rows[-1] = (*rows[-1][:4], test["accuracy"])
+    write_snapshot(spark, job_path(spark, data_dir, "models", "budgeted_forest_nodes"),
+                   growing_forest.node_table(spark, forest, "budgeted", 1))
+    write_snapshot(spark, job_path(spark, data_dir, "models", "budgeted_forest_state"),
+                   _one_row(spark, "state string", (growing_forest.to_text(forest),)))
+    for df in (batches, split, clean):
+        df.unpersist()
+    return spark.createDataFrame(rows, "step int, loss double, batch_accuracy double, mean_nodes double, "
+                                       "test_accuracy double")
