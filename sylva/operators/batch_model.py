@@ -36,43 +36,63 @@ def _answers(predict: Callable, X: list, names: list[str] | None) -> list:
     return answers
 
 
-def _row_by_row(predict: Callable, X: list, names: list[str] | None) -> list[tuple]:
-    """An answer or the text of an exception for each vector, asked one at a time."""
-    out = []
-    for x in X:
+def _by_halves(predict: Callable, X: list, names: list[str] | None, cast: Callable) -> list[tuple]:
+    """An answer or the text of an exception for each vector.
+
+    A batch that fails is asked again in halves, and so on, so that only vectors that
+    fail alone lose their answer and the others are still answered many at a time.
+    """
+    out: list[tuple] = [(None, None)] * len(X)
+    parts = [(0, len(X))]
+    while parts:
+        start, stop = parts.pop()
         try:
-            out.append((_answers(predict, [x], names)[0], None))
-        except MisalignedAnswers:
-            raise
+            answers = [cast(a) for a in _answers(predict, X[start:stop], names)]
+            out[start:stop] = [(a, None) for a in answers]
         except Exception as e:
-            out.append((None, str(e) or type(e).__name__))
+            middle = (start + stop) // 2
+            if stop - start > 1:
+                parts += [(start, middle), (middle, stop)]
+            elif stop > start:
+                out[start] = (None, str(e) or type(e).__name__)
     return out
 
 
+def _given(kind: type) -> Callable:
+    """Turns an answer into ``kind``; no answer is an error."""
+    def cast(answer):
+        if answer is None:
+            raise ValueError("no answer")
+        return kind(answer)
+    return cast
+
+
+_KINDS = {"double": _given(float), "bigint": _given(int), "string": _given(str)}
+
+
 def apply_batch_model(df: DataFrame, array_col: str, fn_or_class, out: str = "answer",
                       return_type: str = "double", feature_names: Sequence[str] | None = None,
                       error: str | None = None) -> DataFrame:
     """Append ``out``: the user code's answer for each row's vector, computed a batch at a time.
 
     An exception in user code ends the job, unless ``error`` names a column for
-    its text: then a failing batch is asked again row by row, and only the rows
-    that fail by themselves lose their answer.
+    its text: then a failing batch is asked again in halves, and only the rows
+    that fail by themselves lose their answer. A model that cannot be loaded, a
+    missing answer and one that is not of ``return_type`` are errors of that kind
+    too, so either the answer or the error is null, never both.
     """
     names = list(feature_names) if feature_names else None
+    cast = _KINDS.get(return_type, _given(lambda answer: answer))
 
     @F.pandas_udf(f"answer {return_type}, error string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        predict = _loaded(fn_or_class) if inspect.isclass(fn_or_class) else lambda X, names: fn_or_class(X)
+        predict = (lambda X, names: _loaded(fn_or_class)(X, names)) if inspect.isclass(fn_or_class) else lambda X, names: fn_or_class(X)
         for batch in batches:
             X = [list(v) if v is not None else None for v in batch]
-            try:
+            if error is None:
                 rows = [(a, None) for a in _answers(predict, X, names)]
-            except MisalignedAnswers:
-                raise
-            except Exception:
-                if error is None:
-                    raise
-                rows = _row_by_row(predict, X, names)
+            else:
+                rows = _by_halves(predict, X, names, cast)
             yield pd.DataFrame(rows, columns=["answer", "error"])
 
     answered = df.withColumn(out, run(F.col(array_col)))

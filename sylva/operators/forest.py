@@ -35,7 +35,7 @@ def distinct_nodes(forest_nodes: DataFrame) -> DataFrame:
     return forest_nodes.dropDuplicates(list(NODE_KEY))
 
 
-def _pack_tree(pdf: pd.DataFrame) -> pd.DataFrame:
+def _pack_tree(pdf: pd.DataFrame, split_votes: bool) -> pd.DataFrame:
     """The nodes of one tree, level by level, as arrays that refer to each other by position.
 
     A leaf leads to itself, so a walk may take more steps than its path has. A
@@ -61,7 +61,7 @@ def _pack_tree(pdf: pd.DataFrame) -> pd.DataFrame:
             threshold.append(float(n.threshold) if splits else float("inf"))
             left.append(places[sides[0]] if splits else at)
             right.append(places[sides[1]] if splits else at)
-            votes.append([] if splits else list(n.votes))
+            votes.append([] if splits and not split_votes else list(n.votes))
         level, depth = below, depth + bool(below)
     first = pdf.iloc[0]
     return pd.DataFrame([{
@@ -70,15 +70,16 @@ def _pack_tree(pdf: pd.DataFrame) -> pd.DataFrame:
         "votes": votes}])
 
 
-def pack_nodes(nodes: DataFrame, signatures: DataFrame) -> DataFrame:
+def pack_nodes(nodes: DataFrame, signatures: DataFrame, split_votes: bool = False) -> DataFrame:
     """One row per forest version: ``feature_names``, ``class_labels`` and its ``trees``, ready to score with.
 
     ``nodes`` has text ids, with ``ROOT`` at the top of each tree, and per node the ``votes``
-    it gives each class. Versions without nodes or without a signature are left out.
+    it gives each class; those of splits are only kept on demand. Versions without nodes or without
+    a signature are left out.
     """
     sized = nodes.join(signatures.select(*VERSION_KEY, F.size("feature_names").alias("num_features")), VERSION_KEY)
     trees = sized.groupBy(*VERSION_KEY, "tree_id").applyInPandas(
-        _pack_tree, f"model_name string, version int, {_TREE}")
+        lambda pdf: _pack_tree(pdf, split_votes), f"model_name string, version int, {_TREE}")
     forests = trees.groupBy(*VERSION_KEY).agg(
         F.array_sort(F.collect_list(F.struct(*[c for c in trees.columns if c not in VERSION_KEY]))).alias("trees"))
     votes = F.flatten(F.transform("trees", lambda t: t["votes"]))
@@ -87,7 +88,8 @@ def pack_nodes(nodes: DataFrame, signatures: DataFrame) -> DataFrame:
     return small_side(packed, rows=F.sum(F.aggregate("trees", F.lit(0), lambda n, t: n + F.size(t["left"]))))
 
 
-def load_forests(forest_nodes: DataFrame, model_versions: DataFrame, model_name: str | None = None) -> DataFrame:
+def load_forests(forest_nodes: DataFrame, model_versions: DataFrame, model_name: str | None = None,
+                 split_votes: bool = False) -> DataFrame:
     """Every forest version of the node table, or of one model, packed for scoring."""
     registry = current_versions(model_versions).where(F.col("kind") == "forest")
     if model_name is not None:
@@ -105,23 +107,28 @@ def load_forests(forest_nodes: DataFrame, model_versions: DataFrame, model_name:
     votes = F.transform("counts", lambda c: F.when(F.col("total") == 0, 0.0).otherwise(
         c / F.col("total") * F.col("tree_weight")))
     return pack_nodes(nodes.select(*VERSION_KEY, "tree_id", "feature", "threshold", votes.alias("votes"), *[
-        F.col(c).cast("string").alias(c) for c in ("node_id", "left_id", "right_id")]), signatures)
+        F.col(c).cast("string").alias(c) for c in ("node_id", "left_id", "right_id")]), signatures, split_votes)
 
 
-def load_forest(forest_nodes: DataFrame, model_versions: DataFrame, model_name: str, version: int) -> DataFrame:
+def load_forest(forest_nodes: DataFrame, model_versions: DataFrame, model_name: str, version: int,
+                split_votes: bool = False) -> DataFrame:
     """One forest version, packed for scoring; an unknown one is an error."""
-    forest = load_forests(forest_nodes, model_versions.where(F.col("version") == version), model_name)
+    forest = load_forests(forest_nodes, model_versions.where(F.col("version") == version), model_name, split_votes)
     if forest.isEmpty():
         raise KeyError(f"no forest {model_name} version {version}")
     return forest
 
 
+def _step(features: Column, tree: Column, at: Column) -> Column:
+    """The node that ``features`` lead to from node ``at``; a leaf leads to itself."""
+    return F.when(F.get(features, F.get(tree["feature"], at)) <= F.get(tree["threshold"], at),
+                  F.get(tree["left"], at)).otherwise(F.get(tree["right"], at))
+
+
 def _votes(features: Column, trees: Column, num_classes: Column) -> Column:
     """Per class, the sum over ``trees`` of the votes of the leaf that ``features`` reach."""
     def leaf(tree: Column) -> Column:
-        return F.aggregate(tree["levels"], F.lit(0), lambda at, _: F.when(
-            F.get(features, F.get(tree["feature"], at)) <= F.get(tree["threshold"], at),
-            F.get(tree["left"], at)).otherwise(F.get(tree["right"], at)))
+        return F.aggregate(tree["levels"], F.lit(0), lambda at, _: _step(features, tree, at))
     return F.aggregate(trees, F.array_repeat(F.lit(0.0), num_classes), lambda total, tree: F.zip_with(
         total, F.get(tree["votes"], leaf(tree)), lambda a, b: a + b))
 
@@ -170,3 +177,42 @@ def score_forest(df: DataFrame, forest: DataFrame, names: Sequence[str]) -> Data
     key = forest.select(*VERSION_KEY).first()
     return score_versions(df.withColumns({"model_name": F.lit(key.model_name), "version": F.lit(key.version)}),
                           forest, names)
+
+
+def explain_forest(df: DataFrame, forest: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Score every row with the one version of ``forest`` and append why: ``predicted_label``, ``base_votes``, ``class_votes``, ``credits``.
+
+    At each split on a row's way, the votes for its predicted class change; the change is credited to the
+    feature tested there. ``credits`` holds a (feature, contribution) pair for each of the version's features. The votes at
+    the roots (``base_votes``) and all credits add up to ``class_votes``. The forest must be loaded with ``split_votes``.
+    """
+    rows = df.crossJoin(F.broadcast(forest.drop(*VERSION_KEY).withColumn("_order", feature_order(names))))  # one row
+    given = F.array(*[F.col(n) for n in names])
+    ordered = F.transform("_order", lambda k: F.get(given, k))
+
+    def explain(row: Column) -> Column:
+        """The explanation of a row from its features, its votes and the position of its class."""
+        def share(tree: Column, at: Column) -> Column:
+            return F.get(F.get(tree["votes"], at), row["place"])
+
+        def walk(state: Column, tree: Column) -> Column:
+            at = _step(row["x"], tree, state["at"])
+            change = share(tree, at) - share(tree, state["at"])
+            return F.struct(at.alias("at"), F.transform(state["credits"], lambda c, k: F.when(
+                k == F.get(tree["feature"], state["at"]), c + change).otherwise(c)).alias("credits"))
+
+        def add_tree(credits: Column, tree: Column) -> Column:
+            start = F.struct(F.lit(0).alias("at"), credits.alias("credits"))
+            return F.aggregate(tree["levels"], start, lambda state, _: walk(state, tree), lambda state: state["credits"])
+
+        credits = F.aggregate("trees", F.transform("feature_names", lambda _: F.lit(0.0)), add_tree)
+        return F.struct(
+            F.get("class_labels", row["place"]).alias("predicted_label"),
+            vector_sum(F.transform("trees", lambda t: share(t, F.lit(0)))).alias("base_votes"),
+            F.get(row["votes"], row["place"]).alias("class_votes"),
+            F.arrays_zip(F.col("feature_names").alias("feature"), credits.alias("contribution")).alias("credits"))
+
+    # Each array of one row holds values that the next expression uses many times, so that they are computed once.
+    row = F.transform(F.array(ordered), lambda x: F.struct(x.alias("x"), _votes(x, F.col("trees"), F.col("num_classes")).alias("votes")))
+    row = F.transform(row, lambda r: F.struct(r["x"].alias("x"), r["votes"].alias("votes"), argmax_index(r["votes"], TIE_DECIMALS).alias("place")))
+    return rows.select(*df.columns, F.get(F.transform(row, explain), 0).alias("_why")).select(*df.columns, "_why.*")

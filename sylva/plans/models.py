@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators import cleaning, forest_tables, metrics, registry
-from sylva.operators.forest import VERSION_KEY, load_forest, load_forests, score_forest, score_versions
+from sylva.operators.forest import VERSION_KEY, explain_forest, load_forest, load_forests, score_forest, score_versions
 from sylva.operators.portable import export_forests, load_exported_forests
 from sylva.sources.storage import merge_by_key, job_path, write_snapshot
 from sylva.sources.tables import read_table
@@ -33,6 +33,15 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("specimen_id", "label", *SCORED)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each measurement added to the votes for a specimen's predicted class under iris-rf version 2, or took from them."""
+    forest = load_forest(read_table(spark, data_dir, "forest_nodes"), read_table(spark, data_dir, "model_versions"),
+                         "iris-rf", 2, split_votes=True)
+    explained = explain_forest(_featured(spark, data_dir), forest, cleaning.FEATURES)
+    return explained.select("specimen_id", F.inline("credits"), "predicted_label", "base_votes", "class_votes").select(
+        "specimen_id", "feature", "predicted_label", "contribution", "base_votes", "class_votes")
+
+
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """One probability per class and specimen from iris-shallow version 1, in long form."""
     forest = _forest(spark, data_dir, "iris-shallow", 1)

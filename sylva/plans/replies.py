@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators import ranking, routing, serving
+from sylva.operators.open_requests import peak_open
 from sylva.operators.serving import utc_date
 from sylva.plans.requests import distinct_requests, route_by_application
 from sylva.sources.storage import job_path
@@ -36,6 +37,13 @@ def merge_replies_into_requests(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("final.output").alias("final_output"), F.col("final.replied_at").alias("replied_at"))
 
 
+def peak_open_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most requests each application had open at once on each day, and when: from arrival to the last reply."""
+    last = serving.final_replies(_replies(spark, data_dir)).select("request_id", "replied_at")
+    rows = distinct_requests(spark, data_dir).select("request_id", "app_name", "received_at").join(last, "request_id")
+    return peak_open(rows, "app_name", "received_at", "replied_at")
+
+
 def request_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p95 and p99 latency of answered requests per application and day."""
     final = serving.final_replies(_replies(spark, data_dir)).where(F.col("status") == "ok")

@@ -95,6 +95,21 @@ def apply_batch_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_batch_model(rows, "features", VectorSumModel, "answer").select("request_id", "row_idx", "answer")
 
 
+class FourValueModel:
+    """A user model that refuses a whole batch when one of its vectors has the wrong width."""
+
+    def predict(self, X, feature_names=None):
+        if any(len(x) != 4 for x in X):
+            raise ValueError("each input row must hold 4 values")
+        return [float(sum(x)) for x in X]
+
+
+def serve_user_model(spark: SparkSession, data_dir: str, model: type = FourValueModel) -> DataFrame:
+    """User model code that may fail, run on all decoded vectors: an answer or the text of its error for each."""
+    rows = run_batch_model(_positional_rows(spark, data_dir).drop("error"), "features", model, "answer", error="error")
+    return rows.select("request_id", "row_idx", "answer", "error")
+
+
 def _forest(spark: SparkSession, data_dir: str, name: str, version: int):
     return load_forest(read_table(spark, data_dir, "forest_nodes"), read_table(spark, data_dir, "model_versions"),
                        name, version)
