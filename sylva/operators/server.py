@@ -25,10 +25,15 @@ REPLY_COLUMNS = ("request_id", "app_name", "status", "model_name", "model_versio
 
 
 class Server:
-    """Routing and scoring state shared by every batch a job serves."""
+    """Routing and scoring state shared by every batch a job serves.
+
+    With ``default_without_forest``, an application whose forest lacks nodes, feature names or class
+    labels answers with its default output.
+    """
 
     def __init__(self, applications: DataFrame, app_links: DataFrame, model_versions: DataFrame,
-                 ab_tests: DataFrame, forest_nodes: DataFrame, client_order=FEATURES):
+                 ab_tests: DataFrame, forest_nodes: DataFrame, client_order=FEATURES,
+                 default_without_forest: bool = False):
         self.timeline = materialize(routing.routing_timeline(applications, app_links, model_versions))
         self.ab_tests = materialize(ab_tests)
         self.client_order = list(client_order)
@@ -39,6 +44,12 @@ class Server:
         self.models = small_side(
             current_versions(model_versions).select(*VERSION_KEY, "kind").join(forests, VERSION_KEY, "left")
             .withColumnRenamed("version", "model_version"), rows=F.sum(F.coalesce(nodes, F.lit(1))))
+        if default_without_forest:
+            lacking = self.models.where((F.col("kind") == "forest") & (F.col("trees").isNull() | F.col("class_labels").isNull()))
+            lacking = lacking.select("model_name", "model_version", F.lit(True).alias("_lacking"))
+            timeline = self.timeline.join(lacking, ["model_name", "model_version"], "left")
+            self.timeline = materialize(timeline.withColumn("status", F.when(F.col("_lacking"), F.lit(
+                routing.DEFAULT)).otherwise(F.col("status"))).drop("_lacking"))
 
     def serve(self, requests: DataFrame) -> DataFrame:
         """One reply record per request (``REPLY_COLUMNS``) plus its decode ``error``."""

@@ -7,16 +7,40 @@ from pyspark.sql import functions as F
 from sylva.functions.text import parse_decimal
 from sylva.operators.payloads import parse_body
 from sylva.operators.serving import merge_reply_facts
-from sylva.plans import streams
+from sylva.plans import requests, streams
+from sylva.sources.tables import REQUESTS
 
 
-def test_streams_read_tables_of_several_files(spark, small_dir, scratch):
+def test_streams_give_the_batch_result_for_files_in_any_order(spark, small_dir, scratch):
+    # Three files with rows from the whole time span each, read one at a time.
     for table in ("requests", "specimens"):
         spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
-    requests = spark.read.parquet(f"{small_dir}/requests.parquet").select("request_id").distinct().count()
-    assert streams.stream_dedupe_requests(spark, scratch).select("request_id").distinct().count() == requests
-    clean = streams.ingest_specimens(spark, small_dir).select("specimen_id").distinct()
-    assert streams.stream_ingest_specimens(spark, scratch, files_per_trigger=1).select("specimen_id").distinct().exceptAll(clean).isEmpty()
+    order = lambda df: sorted(map(repr, df.collect()))
+    for table in ("applications", "app_links", "model_versions", "ab_tests", "forest_nodes"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+    unique = requests.distinct_requests(spark, small_dir).select("request_id", "app_name", "client_id", "received_at", "body")
+    assert order(streams.stream_dedupe_requests(spark, scratch, files_per_trigger=1)) == order(unique)
+    assert order(streams.serve_request_stream(spark, scratch, files_per_trigger=1)) == order(requests.serve_request_log(spark, small_dir))
+    clean = order(streams.ingest_specimens(spark, small_dir))
+    assert clean and order(streams.stream_ingest_specimens(spark, scratch, files_per_trigger=1)) == clean
+
+
+def test_windows_close_by_the_server_clock(spark, scratch):
+    at = lambda minute, second=0: datetime(2026, 3, 2, 10, minute, second)
+
+    def land(*rows):  # made-up requests: id, sent, received
+        table = [(i, "a", None, sent, received, None, None) for i, sent, received in rows]
+        spark.createDataFrame(table, REQUESTS).coalesce(1).write.mode("append").parquet(f"{scratch}/land")
+        found = streams.request_volume_stream(spark, scratch, source=f"{scratch}/land").collect()
+        return {r.window_start.minute: r.n for r in found}
+
+    # The client of request 3 has a fast clock, which closes nothing; request 4 took too long.
+    first = [(1, at(0, 5), at(0, 6)), (1, at(0, 5), at(0, 6)), (2, at(1), at(1)), (3, at(50), at(2)), (4, at(1), at(11, 1)), (5, None, at(2))]
+    assert land(*first[:4]) == {0: 1, 1: 1, 50: 1}
+    assert land((6, at(0, 50), at(10)), (1, at(0, 5), at(0, 6))) == {0: 2, 1: 1, 50: 1}
+    assert land(*first[4:], (7, at(11), at(12))) == {0: 2, 1: 1, 11: 1, 50: 1}
+    # Windows 0 and 1 are closed now: a file that lands too late changes nothing.
+    assert land((8, at(0, 7), at(0, 8)), (9, at(50, 1), at(51))) == {0: 2, 1: 1, 11: 1, 50: 2}
 
 
 def test_facts_do_not_depend_on_the_order_of_arrival(spark, scratch):
