@@ -15,11 +15,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.llm.components import connected_components
-from sylva.llm.scratch import written
+from sylva.llm.scratch import tasks_for, written, written_rows
 from sylva.llm.texts import SPACED, find_words, hash_words, mix, shingle_hashes, slices, text_bytes
 
 #: A pair with the least similarity 0.85 meets in a tree of depth 2 with chance 0.72, in all ten
@@ -184,11 +184,13 @@ def _split_large(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.col("n") <= most).select("node", "doc_id").unionByName(both.select(F.xxhash64("node", "part").alias("node"), "doc_id"))
 
 
-def _counted(rows: DataFrame, name: str) -> DataFrame:
-    """Rows of nodes with company, with the number of documents and the first one of the node."""
-    rows = written(rows, name)
-    counts = written(rows.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1"), f"{name}-counts")
-    return rows.join(counts, "node")
+def _counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Write rows of nodes with company, with the number of documents and the first one of the node; and the size of the largest node."""
+    rows, number = written_rows(rows, name)
+    largest = Observation()
+    counts = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1").coalesce(tasks_for(number))
+    counts = written(counts.observe(largest, F.max("n").alias("n")), f"{name}-counts")
+    return written(rows.join(counts, "node").coalesce(tasks_for(number)), f"{name}-sizes"), largest.get["n"] or 0
 
 
 def _token(place: Column) -> Column:
@@ -205,12 +207,12 @@ def chosen_paths(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = sketches.select("doc_id", "tokens", trees).select(F.xxhash64("tree", _token(F.col("tree") * DEPTH)).alias("node"), "doc_id", "tree")
     leaves, links = [], sketches.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
     for level in range(1, DEPTH + 1):
-        counted = written(_counted(rows, "tree-nodes"), "tree-level")
+        counted, largest = _counted(rows, "tree-nodes")
         leaves.append(counted.where(F.col("n") <= NODE).select("node", "doc_id"))
         large = counted.where(F.col("n") > NODE)
         if level == DEPTH:
             links = large.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-        if level == DEPTH or large.isEmpty():
+        if level == DEPTH or largest <= NODE:
             break
         rows = large.join(sketches, "doc_id").select(F.xxhash64("node", _token(F.col("tree") * DEPTH + level)).alias("node"), "doc_id", "tree")
     return reduce(DataFrame.unionByName, leaves), links
@@ -220,17 +222,17 @@ def _in_nodes(rows: DataFrame) -> DataFrame:
     return rows.repartition("node").sortWithinPartitions("node", "doc_id")
 
 
-def _group_rows(counted: DataFrame, sketches: DataFrame) -> DataFrame:
+def _group_rows(counted: DataFrame, largest: int, sketches: DataFrame) -> DataFrame:
     """Which documents to compare on full sets: each loose group, or parts of a large one dealt by minwise tokens."""
-    large = counted.where(F.col("n") > GROUP)
     rows = counted.where(F.col("n") <= GROUP).select("node", "doc_id")
-    if large.isEmpty():
+    if largest <= GROUP:
         return rows
+    large = counted.where(F.col("n") > GROUP)
     deal = F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))).alias("deal")
     dealt = large.join(sketches, "doc_id").select("node", "doc_id", "n", "tokens", deal)
     dealt = dealt.select(F.xxhash64("node", "deal", F.pmod(F.xxhash64(_token(F.lit(TOKENS - 1) - F.col("deal"))), F.ceil(2 * F.col("n") / GROUP))).alias("node"), "doc_id")
     whole = _split_large(large.select("node", "doc_id", "n", "first"), GROUP)  # connects all parts through the first document
-    return rows.unionByName(_split_large(_counted(dealt, "large-groups"), GROUP)).unionByName(whole)
+    return rows.unionByName(_split_large(_counted(dealt, "large-groups")[0], GROUP)).unionByName(whole)
 
 
 def _links_between(sets: DataFrame, groups: DataFrame, share: int) -> DataFrame:
@@ -277,8 +279,8 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     least = share / 100 - 4 * (share / 100 * (1 - share / 100) / TOKENS) ** 0.5  # four standard errors below
     leaves, known = chosen_paths(single)
     alike = _in_nodes(leaves.join(single, "doc_id")).mapInArrow(_by_group(_look_alike(least)), "a long, b long").unionByName(known)
-    loose = written(_counted(connected_components(alike).select(F.col("component").alias("node"), F.col("id").alias("doc_id")), "loose-groups"), "loose-group-sizes")
-    compare = written(_group_rows(loose, single), "compared")
+    loose, largest = _counted(connected_components(alike).select(F.col("component").alias("node"), F.col("id").alias("doc_id")), "loose-groups")
+    compare = written(_group_rows(loose, largest, single), "compared")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -288,8 +290,8 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
 
     full = lambda members: rows.join(members, "doc_id").select("node", "doc_id", "text").mapInArrow(sets, "node long, doc_id long, shingles array<long>")
     links = _in_nodes(full(compare)).mapInArrow(_by_group(_confirmed(share)), "a long, b long")
-    large = loose.where(F.col("n") > GROUP).select("node", "doc_id")
-    if not large.isEmpty():
+    if largest > GROUP:
+        large = loose.where(F.col("n") > GROUP).select("node", "doc_id")
         links = written(links, "confirmed-links")
         links = links.unionByName(_links_between(full(large), written(connected_components(links), "confirmed-groups"), share))
     groups = written(connected_components(links), "near-duplicate-groups")
