@@ -12,7 +12,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,12 @@ REMEMBERED = 1_000_000
 FILES = "doc_id long, part int, part_start long, n_tokens int, ids array<int>"
 
 _WORD = re.compile(r"[ \t\n\v\f\r]*[^ \t\n\v\f\r]+|[ \t\n\v\f\r]+")
+#: Where a space belongs to the white space after it, not to a word.
+_LOOSE_SPACE = re.compile(" [ \t\n\v\f\r]| $")
 #: White space beyond ASCII, and separators that not all libraries count as white space.
 _OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: Signs that end a piece of letters and are a piece of their own at the end of a word.
+_CLOSING = frozenset(".,;:!?")
 #: How byte-level BPE splits text.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Byte-level BPE writes printable bytes as themselves and the others as characters from 256 on.
@@ -43,6 +47,18 @@ _PRINTED = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 1
 _BYTE_TEXT = {b: chr(b) for b in _PRINTED} | {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 
+class _Encoded(dict):
+    """Ids by text; what is asked for first is encoded then."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self[text] = self.encode(text)
+        return ids
+
+
 class WordEncoder:
     """Byte-level BPE of whole texts by the tokenizer's own model, with each distinct word encoded once.
 
@@ -59,8 +75,9 @@ class WordEncoder:
         self.added = [t["content"] for t in parts.get("added_tokens") or ()]
         split = parts.get("pre_tokenizer") or {}
         self.by_word = not parts.get("normalizer") and split.get("type") == "ByteLevel" and not split["add_prefix_space"] and split.get("use_regex", True)
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words = _Encoded(self._encode_word)
+        self.pieces = _Encoded(self._encode_piece)
+        self.after_space = _Encoded(self._encode_after_space)
 
     def _encode_piece(self, piece: str) -> bytes:
         plain = piece.isascii() and piece.isprintable()
@@ -68,27 +85,27 @@ class WordEncoder:
         return array("i", [t.id for t in tokens]).tobytes()
 
     def _encode_word(self, word: str) -> bytes:
-        if word.isascii() and word[0] == " " and word[1:].isalpha():
-            return self._encode_piece(word)
-        pieces = self.pieces
-        parts = _SPLIT.findall(word)
-        for piece in parts:
-            if piece not in pieces:
-                pieces[piece] = self._encode_piece(piece)
-        return b"".join([pieces[p] for p in parts])
+        return b"".join([self.pieces[p] for p in _SPLIT.findall(word)])
+
+    def _encode_after_space(self, word: str) -> bytes:
+        """The ids of a space and what stands between it and the next one."""
+        if word.isalpha():
+            return self._encode_piece(f" {word}")
+        if word[-1:] in _CLOSING and word[:-1].isalpha():  # the word without it is often known
+            return self.after_space[word[:-1]] + self.pieces[word[-1]]
+        return b"".join([self.words[w] for w in _WORD.findall(f" {word}")])
 
     def encode(self, text: str) -> np.ndarray:
         if not self.by_word or _OTHER_SPACE.search(text) or any(t in text for t in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-        words = _WORD.findall(text)
-        new = set(words).difference(self.words)
-        if new:
-            for store in (self.words, self.pieces):
-                if len(store) > REMEMBERED:
-                    store.clear()
-                    new = set(words)
-            self.words.update((w, self._encode_word(w)) for w in new)
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+        for store in (self.words, self.pieces, self.after_space):
+            if len(store) > REMEMBERED:
+                store.clear()
+        if _LOOSE_SPACE.search(text):
+            return np.frombuffer(b"".join(map(self.words.__getitem__, _WORD.findall(text))), np.int32)
+        # Every space begins a word here, and splitting at it is fastest.
+        first, *rest = text.split(" ")
+        return np.frombuffer(b"".join([*map(self.words.__getitem__, _WORD.findall(first)), *map(self.after_space.__getitem__, rest)]), np.int32)
 
 
 _encoders: dict[int, WordEncoder] = {}
