@@ -29,8 +29,8 @@ END_ID = 0
 STRIPE_BYTES = 16 << 20
 #: Text of one file, about.
 FILE_BYTES = 64 << 20
-#: Encoded words that a worker remembers; it starts afresh beyond that.
-REMEMBERED = 1_000_000
+#: Encoded words that a worker remembers at most.
+REMEMBERED = 600_000
 FILES = "doc_id long, part int, part_start long, n_tokens int, ids array<int>"
 
 _WORD = re.compile(r"[ \t\n\v\f\r]*[^ \t\n\v\f\r]+|[ \t\n\v\f\r]+")
@@ -48,14 +48,18 @@ _BYTE_TEXT = {b: chr(b) for b in _PRINTED} | {b: chr(256 + k) for k, b in enumer
 
 
 class _Encoded(dict):
-    """Ids by text; what is asked for first is encoded then."""
+    """Ids by text. A text is encoded when it is first asked for, and forgotten when many others were asked for since."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        ids = self[text] = self.encode(text)
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
+        ids = self[text] = self.older.get(text) or self.encode(text)
         return ids
 
 
@@ -98,9 +102,6 @@ class WordEncoder:
     def encode(self, text: str) -> np.ndarray:
         if not self.by_word or _OTHER_SPACE.search(text) or any(t in text for t in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-        for store in (self.words, self.pieces, self.after_space):
-            if len(store) > REMEMBERED:
-                store.clear()
         if _LOOSE_SPACE.search(text):
             return np.frombuffer(b"".join(map(self.words.__getitem__, _WORD.findall(text))), np.int32)
         # Every space begins a word here, and splitting at it is fastest.
