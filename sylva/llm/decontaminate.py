@@ -176,14 +176,14 @@ def search(items: Items, column: pa.Array) -> list[dict]:
     return out
 
 
-def _passes(items: DataFrame, item_id: str, text: str, window: int) -> Iterator[Items]:
-    """The benchmark in parts of about ``PASS_BYTES``, each small enough to send to every executor."""
+def _passes(items: DataFrame, item_id: str, text: str, window: int) -> Iterator[tuple[Items, bool]]:
+    """The benchmark in parts of about ``PASS_BYTES``, each small enough to send to every executor, and whether more follow."""
     items = items.select(F.col(item_id).cast("string").alias("name"), F.col(text).alias("text")).where("name is not null and text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PASS_BYTES + 1
     for k in range(parts):
         rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(parts)) == k).toArrow()
-        yield pack_items(rows["name"].to_pylist(), rows["text"].to_pylist(), window)
+        yield pack_items(rows["name"].to_pylist(), rows["text"].to_pylist(), window), k + 1 < parts
 
 
 def _searched(docs: DataFrame, items: Items, text: str, keep: list[str], name: str) -> DataFrame:
@@ -210,18 +210,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id", tex
     documents and repeated items are each searched as they stand; items without an id
     or text are left out. Other columns of either table are ignored.
     """
-    found = None
-    for k, part in enumerate(_passes(items, item_id, item_text, window)):
-        one = _searched(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), part, "text", ["doc_id"], "found").select("doc_id", "found.*")
-        found = one if k == 0 else found.unionByName(one)
-        several = k > 0
-    if several:
-        best = F.struct("longest", -F.col("longest_start"), "longest_item")
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-            F.max("longest").alias("longest"), F.max_by("longest_start", best).alias("longest_start"), F.max_by("longest_item", best).alias("longest_item"))
-    return found
+    rows, found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), []
+    for part, more in _passes(items, item_id, item_text, window):
+        rows = _searched(rows, part, "text", ["doc_id", *["text"] * more, *found], f"found_{len(found)}")
+        found.append(f"found_{len(found)}")
+    if len(found) == 1:
+        return rows.select("doc_id", "found_0.*")
+    each = F.array(*found)
+    best = F.array_max(F.transform(each, lambda f: F.struct(f["longest"].alias("longest"), (-f["longest_start"]).alias("before"), f["longest_item"].alias("item"))))
+    return rows.select(
+        "doc_id", "found_0.n_words", F.flatten(F.transform(each, lambda f: f["spans"])).alias("spans"),
+        F.array_distinct(F.flatten(F.transform(each, lambda f: f["items"]))).alias("items"),
+        best["longest"].alias("longest"), (-best["before"]).alias("longest_start"), best["item"].alias("longest_item"))
 
 
 def hit_words(spans: str = "spans") -> F.Column:
@@ -237,7 +237,7 @@ def remove_leaks(docs: DataFrame, items: DataFrame, *, text: str = "text", item_
     while name in docs.columns:
         name += "_"
     columns = docs.columns
-    for part in _passes(items, item_id, item_text, window):
+    for part, _ in _passes(items, item_id, item_text, window):
         docs = _searched(docs, part, text, columns, name).where(F.size(F.col(name).spans) == 0).select(*columns)
     return docs
 
