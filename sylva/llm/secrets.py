@@ -11,7 +11,7 @@ that, among the strings set aside, few are expected to be random.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,11 @@ FORMS = (
     ("hex", r"[0-9a-f]{16,}+", 0, 16),
 )
 RANDOM = "random"
-#: Strings that are tested for randomness: this long, with letters and digits.
+#: Strings that are tested for randomness: this long, with letters and digits, or with so many letters.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}+"
+LEAST_LETTERS = 16
+#: The alphabet of strings without a digit. Words consist mostly of its first half, the usual letters of European languages.
+LETTERS = "etaoinshrdlcumwfgypbvkjxqz"
 #: (name, pattern that all its strings match, alphabet in order), the first that fits is taken.
 ENCODINGS = (
     ("base16", r"^[0-9A-F]+$|^[0-9a-f]+$", "0123456789abcdef"),
@@ -38,21 +41,54 @@ ENCODINGS = (
 FALSE_DISCOVERIES = 0.05
 #: p-values are compared in steps of a tenth of a power of ten.
 STEPS = 10
+#: Matches are placed in blocks of this many, since adding one to an array copies the array.
+BLOCK = 256
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items."""
+    return _bound(items, lambda all_: F.transform(F.sequence(F.lit(0), F.floor(F.size(all_) / BLOCK).cast("int")), lambda k: F.slice(all_, k * BLOCK + 1, F.lit(BLOCK))))
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """All matches from left to right as (start, end, value), in characters from 0, end exclusive."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    spot = "array<struct<start:int,end:int,value:string>>"
-    begin = F.struct(F.lit(0).alias("at"), F.lit(0).alias("k"), F.array().cast(spot).alias("spots"))
+    """All matches from left to right as (start, end, value), in characters from 0, end exclusive.
+
+    Positions are running sums: first over blocks, then within each.
+    """
+    spots = "array<struct<start:int,end:int,value:string>>"
+    # What lies before each match, and the match; the rest of the text comes last, without one.
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    length = lambda part: F.char_length(part["before"]) + F.coalesce(F.char_length(part["value"]), F.lit(0))
+
+    def step(state: Column, part: Column) -> Column:
+        start = state["at"] + F.char_length(part["before"])
+        end = state["at"] + length(part)
+        return F.struct(end.alias("at"), F.array_append(state["spots"], F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))).alias("spots"))
+
+    def placed(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda n, part: n + length(part)))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+        within = lambda block, start: F.aggregate(block, F.struct(start.alias("at"), F.array().cast(spots).alias("spots")), step, lambda s: s["spots"])
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), within))
+
+    found = F.filter(_bound(_blocks(parts), placed), lambda m: m["value"].isNotNull())
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(spots))
 
-    def step(state: Column, value: Column) -> Column:
-        start = state["at"] + F.char_length(F.get(between, state["k"]))
-        end = start + F.char_length(value)
-        return F.struct(end.alias("at"), (state["k"] + 1).alias("k"), F.array_append(state["spots"], F.struct(start.alias("start"), end.alias("end"), value.alias("value"))).alias("spots"))
 
-    return F.when(text.rlike(pattern), F.aggregate(found, begin, step, lambda s: s["spots"])).otherwise(F.array().cast(spot))
+def _outside(found: Column, formed: Column) -> Column:
+    """The matches that overlap no formed span; each block of them is compared with the spans in its part of the text."""
+    meet = lambda span, start, end: (span["start"] < end) & (start < span["end"])
+
+    def free(block: Column) -> Column:
+        near = F.filter(formed, lambda s: meet(s, F.get(block, F.lit(0))["start"], F.element_at(block, -1)["end"]))
+        return _bound(near, lambda spans: F.filter(block, lambda m: ~F.exists(spans, lambda s: meet(s, m["start"], m["end"]))))
+
+    return F.flatten(F.transform(F.filter(_blocks(found), lambda block: F.size(block) > 0), free))
 
 
 def formed_spans(text: Column, forms: Sequence[tuple[str, str, int, int]] = FORMS) -> Column:
@@ -67,20 +103,29 @@ def formed_spans(text: Column, forms: Sequence[tuple[str, str, int, int]] = FORM
 
 def _upper_tail(z: Column) -> Column:
     """The chance that a standard normal value exceeds ``z``, to about seven decimals."""
-    x = F.abs(z)
-    t = 1 / (1 + 0.2316419 * x)
-    series = F.lit(0.0)
-    for factor in (1.330274429, -1.821255978, 1.781477937, -0.356563782, 0.319381530):
-        series = (series + factor) * t
-    tail = series * F.exp(-x * x / 2) / 2.5066282746310002
-    return F.when(z >= 0, tail).otherwise(1 - tail)
+
+    def tail(z: Column) -> Column:
+        t = 1 / (1 + 0.2316419 * F.abs(z))
+        series = F.lit(0.0)
+        for factor in (1.330274429, -1.821255978, 1.781477937, -0.356563782, 0.319381530):
+            series = (series + factor) * t
+        above = series * F.exp(-z * z / 2) / 2.5066282746310002
+        return F.when(z >= 0, above).otherwise(1 - above)
+
+    return _bound(z, tail)
 
 
 def randomness(value: Column) -> Column:
-    """The combined p-value of the tests for a string of letters and digits: near 0 for words, anything for random ones."""
+    """The combined p-value of the tests for a string: near 0 for words, anything for random ones.
+
+    Strings without a digit are too short for their alphabet to judge each letter, so the
+    evenness of its two halves is tested.
+    """
+    lettered = ~value.rlike("[0-9]")
     alphabet = F.lit(ENCODINGS[-1][2])
     for _, pattern, letters in reversed(ENCODINGS[:-1]):
         alphabet = F.when(value.rlike(pattern), F.lit(letters)).otherwise(alphabet)
+    alphabet = F.when(lettered, F.lit(LETTERS)).otherwise(alphabet)
 
     def tests(x: Column) -> Column:
         """x: alphabet, and the string written in it."""
@@ -110,20 +155,28 @@ def randomness(value: Column) -> Column:
             mean = s["sum"] / n
             variance = s["squares"] / n - mean * mean
             serial = F.when(variance > 0, 2 * _upper_tail(F.abs((s["products"] / (n - 1) - mean * mean) / variance) * F.sqrt(n))).otherwise(0.0)
-            half_sum = -sum(F.log(F.greatest(p, F.lit(1e-100))) for p in (evenness, runs, serial))
-            return F.exp(-half_sum) * (1 + half_sum + half_sum * half_sum / 2)
+            halves = 2 * _upper_tail(F.abs(high - low) / F.sqrt(n))
+            even = F.when(x["alphabet"] == LETTERS, halves).otherwise(evenness)
+            half_sum = -sum(F.log(F.greatest(p, F.lit(1e-100))) for p in (even, runs, serial))
+            return _bound(half_sum, lambda h: F.exp(-h) * (1 + h + h * h / 2))
 
         return F.aggregate(F.split(x["value"], ""), start, step, combine)
 
-    plain = F.when(value.rlike("[a-z]") & value.rlike("[A-Z]"), F.translate(value, "_-", "+/")).otherwise(F.lower(F.translate(value, "_-+/", "")))
+    plain = F.when(~lettered & value.rlike("[a-z]") & value.rlike("[A-Z]"), F.translate(value, "_-", "+/")).otherwise(F.lower(F.translate(value, "_-+/", "")))
     return F.get(F.transform(F.array(F.struct(alphabet.alias("alphabet"), plain.alias("value"))), tests), F.lit(0))
 
 
 def _candidates(text: Column, formed: Column) -> Column:
-    """Long strings outside the formed spans, with length class and p-value in steps."""
-    mixed = F.filter(matches(text, CANDIDATE), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]") & ~F.exists(formed, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
-    return F.transform(mixed, lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), F.floor(F.log2(F.char_length(m["value"]))).cast("int").alias("size"),
+    """Long strings outside the formed spans, with length class and p-value in steps.
+
+    Strings without a digit have classes of their own, with negative numbers: most of
+    them are words, which must not decide what counts as ordinary among the others.
+    """
+    letters = lambda value: F.char_length(F.regexp_replace(value, "[^A-Za-z]", ""))
+    tested = F.filter(matches(text, CANDIDATE), lambda m: F.when(m["value"].rlike("[0-9]"), m["value"].rlike("[A-Za-z]")).otherwise(letters(m["value"]) >= LEAST_LETTERS))
+    size = lambda value: F.floor(F.log2(F.char_length(value))).cast("int")
+    return F.transform(_outside(tested, formed), lambda m: F.struct(
+        m["start"].alias("start"), m["end"].alias("end"), F.when(m["value"].rlike("[0-9]"), size(m["value"])).otherwise(-size(m["value"])).alias("size"),
         F.floor(-STEPS * F.log10(F.greatest(randomness(m["value"]), F.lit(1e-100)))).cast("int").alias("step")))
 
 
