@@ -1,15 +1,15 @@
-"""Score texts with a word-pair language model whose counts are kept in Elias-Fano tries.
+"""Score texts with a model of up to three words in a row whose counts are kept in Elias-Fano tries.
 
-Texts are encoded in blocks. Each block sends its distinct words and word pairs, with
+Texts are encoded in blocks. Each block sends its distinct words, pairs and triples, with
 their counts in the training texts, to the shards they belong to. A shard adds the
 counts up, builds its part of the model, and answers every block in the order in which
-it was asked, so that only one small code for each distinct pair travels back. Nothing
+it was asked, so that only one small code for each of them travels back. Nothing
 that grows with the corpus is held in one place.
 
-A shard keeps its pairs in a trie of two levels. Contexts and, behind monotone pointers,
+A shard keeps its pairs or triples in a trie of two levels. Contexts and, behind monotone pointers,
 the words that follow them are increasing sequences, stored in about two bits more than
-their information content and mapped from a file. A pair is found by the next value at
-or after it among the followers of its context.
+their information content and mapped from a file. An entry is found by the next value at
+or after it among the followers of its context, which is one word or two.
 """
 
 from __future__ import annotations
@@ -29,15 +29,18 @@ from sylva.llm.scratch import written
 from sylva.llm.texts import SPACED, find_words, hash_words, slices, text_bytes
 
 BLOCK_BYTES = 8 << 20
-#: Text for which one shard of words and ``PARTS`` shards of pairs are made.
+#: Text for which one shard of words is made, and ``1 << PART_BITS`` shards each of pairs and of triples.
 SHARD_BYTES = 64 << 20
-#: The pairs of one context are spread over so many shards by their second word.
-PARTS = 4
+PART_BITS = 2
+#: Kinds of shards: single words, pairs, triples.
+KINDS = 3
+#: Odd factors that mix the bits of hashes.
+MIX, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 #: The hash of the token that ends every text; it is also the context of the first word.
 END = np.uint64(0x5851F42D4C957F2D)
-#: How many observations of a context weigh as much as the distribution of single words.
+#: How many observations of a context weigh as much as the distribution of the next shorter one.
 PRIOR = 50.0
-#: Probabilities are kept in steps of an eighth of a power of two.
+#: Counts are kept in steps of an eighth of a power of two.
 STEPS = 8
 
 _ROW = "shard long, block long, keys binary, counts binary"
@@ -121,8 +124,8 @@ class EliasFano:
         return at, equal
 
 
-class PairTrie:
-    """Contexts, pointers to their followers, and a quantised probability for each follower."""
+class GramTrie:
+    """Contexts, pointers to their followers, and a quantised count for each follower."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
         context = keys >> np.uint64(32)
@@ -131,7 +134,7 @@ class PairTrie:
         rank = np.repeat(np.arange(len(first), dtype=np.uint64), np.diff(np.append(first, len(keys))))
         # A follower counts from where its context begins, which keeps all of them in one increasing sequence.
         self.followers = EliasFano((rank << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF)), len(first) << 32)
-        self.codes = (np.log2(np.maximum(counts, 1)) * STEPS).astype(np.uint8) + np.uint8(1)
+        self.codes = (np.log2(np.maximum(counts, 1)) * STEPS).astype(np.uint16) + np.uint16(1)
         self._map_from_file()
 
     def _map_from_file(self) -> None:
@@ -147,14 +150,19 @@ class PairTrie:
                     setattr(owner, name, np.memmap(file, array.dtype, "r", start, array.shape))
 
     def codes_of(self, keys: np.ndarray) -> np.ndarray:
-        """The code of each pair, 0 for pairs that the training texts lack."""
+        """The code of each key, 0 for those that the training texts lack."""
         rank, known = self.contexts.find(keys >> np.uint64(32))
-        out = np.zeros(len(keys), np.uint8)
+        out = np.zeros(len(keys), np.uint16)
         at, there = self.followers.find((rank[known].astype(np.uint64) << np.uint64(32)) | (keys[known] & np.uint64(0xFFFFFFFF)))
         out[np.flatnonzero(known)[there]] = self.codes[at[there]]
         return out
 
 
+def counts_of(codes: np.ndarray) -> np.ndarray:
+    """The counts that codes stand for, at most one step below the true ones."""
+    return np.where(codes > 0, np.exp2((codes - 1.0) / STEPS), 0)
+
+
 def encode_blocks(docs: DataFrame) -> DataFrame:
     """Texts (doc_id, text, train) as numbers into the sorted word hashes of their block."""
 
@@ -171,30 +179,40 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, _BLOCK)
 
 
-def _pairs(words: np.ndarray, lengths: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a block as keys of two half hashes, ascending, and the pair of each token."""
+def _before(words: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
+    """What stands before each token: ``end`` at the beginning of a text."""
     before = np.empty_like(words)
     before[1:] = words[:-1]
-    before[np.cumsum(lengths) - lengths] = np.searchsorted(vocabulary, END)
-    half = vocabulary >> np.uint64(32)
-    return np.unique((half[before] << np.uint64(32)) | half[words], return_inverse=True)
+    before[np.cumsum(lengths) - lengths] = end
+    return before
+
 
+def _grams(words: np.ndarray, lengths: np.ndarray, vocabulary: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct pairs and the distinct triples of a block, ascending, each with the one that ends at each token.
+
+    A key is half a hash of the context and half a hash of the word.
+    """
+    end = np.searchsorted(vocabulary, END)
+    one = _before(words, lengths, end)
+    two = _before(one, lengths, end)
+    low, half = vocabulary[words] >> np.uint64(32), np.uint64(32)
+    contexts = vocabulary[one] >> half, ((vocabulary[two] * MIX + vocabulary[one]) * MIX) >> half
+    return [np.unique((context << half) | low, return_inverse=True) for context in contexts]
 
-def _shards(keys: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray | slice]]:
-    """Ascending keys by their first ``bits`` bits: shard, and its keys."""
-    cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1)) if bits else np.array([0, len(keys)])
-    return ((s, slice(a, b)) for s, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)) if a < b)
 
+def _questions(keys: list[np.ndarray], bits: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Which words, pairs and triples of a block each shard is asked for, always in the same order: shard, kind, places.
 
-def _questions(pairs: np.ndarray, vocabulary: np.ndarray, bits: int) -> Iterator[tuple[int, bool, np.ndarray | slice]]:
-    """Which words and pairs of a block each shard is asked for, always in the same order."""
-    for shard, own in _shards(vocabulary, bits):
-        yield shard * (PARTS + 1), False, own
-    part = (pairs >> np.uint64(30)) & np.uint64(PARTS - 1)
-    for p in range(PARTS):
-        chosen = np.flatnonzero(part == p)
-        for shard, own in _shards(pairs[chosen], bits):
-            yield shard * (PARTS + 1) + 1 + p, True, chosen[own]
+    Shards follow from whole keys, so that a frequent context is spread over all of them.
+    """
+    for kind, own in enumerate(keys):
+        width = bits + PART_BITS * (kind > 0)
+        shard = (own * SPREAD) >> np.uint64(64 - width)
+        order = np.argsort(shard, kind="stable")
+        cuts = np.searchsorted(shard[order], np.arange((1 << width) + 1, dtype=np.uint64)).tolist()
+        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            if a < b:
+                yield k * KINDS + kind, kind, order[a:b]
 
 
 def _read_block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -206,11 +224,11 @@ def _ask(bits: int):
         for batch in batches:
             for row in (r for k in range(batch.num_rows) for r in batch.slice(k, 1).to_pylist()):
                 words, lengths, vocabulary = _read_block(row)
-                pairs, pair = _pairs(words, lengths, vocabulary)
+                (pairs, pair), (triples, triple) = _grams(words, lengths, vocabulary)
+                keys = [vocabulary, pairs, triples]
                 train = np.repeat(np.array(row["train"], bool), lengths)
-                word_counts = np.bincount(words[train], minlength=len(vocabulary)).astype(np.uint32)
-                pair_counts = np.bincount(pair[train], minlength=len(pairs)).astype(np.uint32)
-                out = [(shard, row["block"], pack((pairs if two else vocabulary)[own], ascending=True), pack((pair_counts if two else word_counts)[own])) for shard, two, own in _questions(pairs, vocabulary, bits)]
+                counts = [np.bincount(at[train], minlength=len(own)).astype(np.uint32) for own, at in zip(keys, (words, pair, triple), strict=True)]
+                out = [(shard, row["block"], pack(keys[kind][own], ascending=True), pack(counts[kind][own])) for shard, kind, own in _questions(keys, bits)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["shard", "block", "keys", "counts"])
 
     return run
@@ -227,8 +245,8 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
         counts = np.add.reduceat(counts.astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
         keys = keys[first]
-        pairs = shard % (PARTS + 1) > 0
-        trie = PairTrie(keys, counts) if pairs else None
+        grams = shard % KINDS > 0
+        trie = GramTrie(keys, counts) if grams else None
         for k, (block, asked, _) in enumerate(rows):
             asked = unpack(asked, np.uint64, ascending=True)
             if trie:
@@ -236,7 +254,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 at = np.minimum(np.searchsorted(keys, asked), max(len(keys) - 1, 0))
                 answer = np.where(keys[at] == asked, counts[at], 0) if len(keys) else np.zeros(len(asked), np.int64)
-            total = (0, 0) if pairs or k else (len(keys), int(counts.sum()))
+            total = (0, 0) if grams or k else (len(keys), int(counts.sum()))
             yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (shard, block, pack(answer), *total)], ["shard", "block", "answer", "types", "tokens"])
 
     current, rows = None, []
@@ -257,16 +275,20 @@ def _score(bits: int, types: int, tokens: int):
 
     def scores(row: dict, answers: dict[int, bytes]) -> pa.RecordBatch:
         words, lengths, vocabulary = _read_block(row)
-        pairs, pair = _pairs(words, lengths, vocabulary)
-        counts, codes = np.zeros(len(vocabulary), np.int64), np.zeros(len(pairs), np.uint8)
-        for shard, two, own in _questions(pairs, vocabulary, bits):
-            (codes if two else counts)[own] = unpack(answers[shard], np.uint8 if two else np.int64)
+        (pairs, pair), (triples, triple) = _grams(words, lengths, vocabulary)
+        keys = [vocabulary, pairs, triples]
+        found = [np.zeros(len(own), np.uint16 if level else np.int64) for level, own in enumerate(keys)]
+        for shard, level, own in _questions(keys, bits):
+            found[level][own] = unpack(answers[shard], found[level].dtype.type)
+        counts, of_pair, of_triple = found[0], counts_of(found[1])[pair], counts_of(found[2])[triple]
         single = (counts + 1) / (tokens + types + 1)
-        seen = np.where(codes > 0, np.exp2((codes - 1.0) / STEPS), 0)
         begin = np.cumsum(lengths) - lengths
-        before = np.concatenate([[0], words[:-1]])
-        before[begin] = np.searchsorted(vocabulary, END)
-        joint = (seen[pair] + PRIOR * single[words]) / (counts[before] + PRIOR)
+        end = np.searchsorted(vocabulary, END)
+        after_one = (of_pair + PRIOR * single[words]) / (counts[_before(words, lengths, end)] + PRIOR)
+        # The context of a triple is the pair that ends one token earlier; texts begin as often as they end.
+        context = np.concatenate([[0.0], of_pair[:-1]])
+        context[begin] = counts[end]
+        joint = (of_triple + PRIOR * after_one) / (context + PRIOR)
         add = lambda x: np.add.reduceat(x, begin)
         columns = [row["doc_ids"], row["train"], lengths, add((counts[words] > 0).astype(np.int64)), add(np.log10(single)[words]), add(np.log10(joint))]
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind, strict=True)], schema=kind)
@@ -291,7 +313,7 @@ def score_texts(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     """One row per document with its log10 probability, learned from the rows where ``train`` is true.
 
     Words are what stands between white space, in lower case; every text ends with one
-    more token. ``base_score`` takes words one by one, ``score`` by the word before as
+    more token. ``base_score`` takes words one by one, ``score`` by the two words before as
     well. ``n_known`` counts the tokens that the training texts have, ``train_tokens``
     all their tokens. Null and empty texts have only the end token; a null ``train`` is
     false. Repeated rows count and are scored as they stand.
@@ -301,7 +323,7 @@ def score_texts(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max((size // SHARD_BYTES).bit_length(), 2)
     blocks = written(encode_blocks(rows), "text-blocks")
-    spread = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (1 << bits) * (PARTS + 1))
+    spread = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (1 << bits) * (1 + (KINDS - 1 << PART_BITS)))
     asked = blocks.mapInArrow(_ask(bits), _ROW).repartition(spread, "shard").sortWithinPartitions("shard", "block")
     answers = written(asked.select("shard", "block", "keys", "counts").mapInArrow(_answer, _ANSWER), "block-answers")
     types, tokens = answers.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
