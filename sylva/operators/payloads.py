@@ -18,85 +18,85 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
+# The type of an array of numbers, or of an empty one, as ``schema_of_variant`` names it.
+NUMBERS = r"ARRAY<(VOID|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))>"
 
 BAD_JSON, BAD_SHAPE, BAD_ELEMENT, EMPTY = "bad_json", "bad_shape", "bad_element", "empty"
 BAD_FIELD, BAD_WIDTH = "bad_field", "bad_width"
 
 
-def parse_body(body: Column) -> Column:
-    """Strip one leading ``json=`` and parse; null for a null, empty or malformed body.
+def _whole(body: Column) -> Column:
+    """The body, without one leading ``json=``, parsed as a field of an object.
 
     The parser stops after the first whole value. Text behind it would go unnoticed, so
-    the body is parsed inside an object whose last field must be there too.
+    the object has a last field that must be there too.
     """
     text = F.regexp_replace(body, "^json=", "")
-    whole = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit(',"closed_after_body":true}')))
-    return F.when(F.try_variant_get(whole, "$.closed_after_body", "boolean"), F.try_variant_get(whole, "$.body", "variant"))
+    return F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit(',"closed_after_body":true}')))
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _value(whole: Column) -> Column:
+    return F.when(_get(whole, "$.closed_after_body", "boolean"), _get(whole, "$.body"))
 
 
-def _get(v: Column, path: str, type_: str = "variant") -> Column:
-    return F.try_variant_get(v, path, type_)
+def parse_body(body: Column) -> Column:
+    """Strip one leading ``json=`` and parse; null for a null, empty or malformed body."""
+    return _value(_whole(body))
 
 
-def _is_number(e: Column) -> Column:
-    return F.coalesce(_kind(e).rlike(NUMBER_TYPES), F.lit(False))
+def _get(v: Column, path: str, type_: str = "variant") -> Column:
+    return F.try_variant_get(v, path, type_)
 
 
-def _is_array(e: Column) -> Column:
-    return F.coalesce(_kind(e).startswith("ARRAY"), F.lit(False))
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row, however many later filters and columns use them."""
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select(*[c for c in df.columns if c not in columns], F.inline(F.array(row)))
 
 
-def _numbers(arr: Column) -> Column:
-    return F.transform(arr, lambda e: _get(e, "$", "double"))
+def _parsed(df: DataFrame, body: str) -> DataFrame:
+    return df.withColumn("_whole", _whole(F.col(body))).withColumn("_v", _value(F.col("_whole"))).drop("_whole")
 
 
-def _all_numbers(arr: Column) -> Column:
-    return F.forall(arr, _is_number)
+def _lacks_number(matrix: Column) -> Column:
+    """Whether a matrix is null or has a row or an element that is."""
+    return F.coalesce(F.exists(F.flatten(matrix), lambda e: e.isNull()), F.lit(True))
 
 
 def body_shape(v: Column) -> Column:
     """'vector', 'matrix', 'bare', 'frame', or null for no known shape."""
-    is_obj = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
-
     def has(path: str) -> Column:
         return _get(v, path).isNotNull()
 
-    return (F.when(is_obj & has("$.input"), F.lit("vector"))
-            .when(is_obj & has("$.schema") & has("$.rows"), F.lit("frame"))
-            .when(is_obj & has("$.data.ndarray"), F.lit("matrix"))
-            .when(_is_array(v), F.lit("bare")))
+    return (F.when(has("$.input"), F.lit("vector"))
+            .when(has("$.schema") & has("$.rows"), F.lit("frame"))
+            .when(has("$.data.ndarray"), F.lit("matrix"))
+            .when(F.schema_of_variant(v).startswith("ARRAY"), F.lit("bare")))
 
 
 def decode_positional(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``shape``, ``matrix`` (array<array<double>>) and ``error`` for positional bodies.
 
-    Frames get shape 'frame' and no matrix; decode them with :func:`decode_frame`.
+    Frames get shape 'frame' and no matrix; decode them with :func:`decode_frame`, or all
+    bodies at once with :func:`decode_bodies`.
     """
-    v = parse_body(F.col(body))
-    parsed = df.withColumn("_v", v).withColumn("shape", body_shape(F.col("_v")))
-    vec = _get(F.col("_v"), "$.input", "array<variant>")
-    rows = F.when(F.col("shape") == "matrix", _get(F.col("_v"), "$.data.ndarray", "array<variant>")).when(
-        F.col("shape") == "bare", _get(F.col("_v"), "$", "array<variant>"))
-    parsed = parsed.withColumn("_vec", vec).withColumn("_rows", rows)
-    vec_ok = F.col("_vec").isNotNull() & _all_numbers(F.col("_vec"))
-    rows_ok = F.forall(F.col("_rows"), lambda r: _is_array(r) & _all_numbers(_get(r, "$", "array<variant>")))
-    error = (F.when(F.col("_v").isNull(), F.lit(BAD_JSON))
-             .when(F.col("shape").isNull(), F.lit(BAD_SHAPE))
-             .when(F.col("shape") == "frame", F.lit(None))
-             .when((F.col("shape") == "vector") & F.col("_vec").isNull(), F.lit(BAD_SHAPE))
-             .when(F.col("shape") == "vector", F.when(~vec_ok, F.lit(BAD_ELEMENT)))
-             .when(F.col("_rows").isNull(), F.lit(BAD_SHAPE))
-             .when(F.size("_rows") == 0, F.lit(EMPTY))
-             .when(~rows_ok, F.lit(BAD_ELEMENT)))
-    matrix = (F.when(error.isNotNull() | (F.col("shape") == "frame"), F.lit(None))
-              .when(F.col("shape") == "vector", F.array(_numbers(F.col("_vec"))))
-              .otherwise(F.transform(F.col("_rows"), lambda r: _numbers(_get(r, "$", "array<variant>")))))
-    return parsed.withColumn("error", error).withColumn("matrix", matrix).drop("_vec", "_rows")
+    shape, values, kind = F.col("shape"), F.col("_values"), F.col("_kind")
+    d = _parsed(df, body).withColumn("shape", body_shape(F.col("_v")))
+    d = d.withColumn("_values", F.when(shape == "vector", _get(F.col("_v"), "$.input"))
+                     .when(shape == "matrix", _get(F.col("_v"), "$.data.ndarray")).when(shape == "bare", F.col("_v")))
+    # One look at the type of the whole value tells whether it holds numbers only.
+    d = d.withColumn("_kind", F.schema_of_variant(values))
+    d = d.withColumn("_matrix", F.when((shape == "vector") & kind.rlike(f"^{NUMBERS}$"), F.array(_get(values, "$", "array<double>")))
+                     .when((shape != "vector") & kind.rlike(f"^ARRAY<{NUMBERS}>$"), _get(values, "$", "array<array<double>>")))
+    no_rows = (shape != "vector") & (kind == "ARRAY<VOID>") & (F.size(_get(values, "$", "array<variant>")) == 0)
+    d = d.withColumn("_error", F.when(F.col("_v").isNull(), F.lit(BAD_JSON))
+                     .when(shape.isNull(), F.lit(BAD_SHAPE))
+                     .when(shape == "frame", F.lit(None))
+                     .when(~kind.startswith("ARRAY"), F.lit(BAD_SHAPE))
+                     .when(no_rows, F.lit(EMPTY))
+                     .when(_lacks_number(F.col("_matrix")), F.lit(BAD_ELEMENT)))
+    matrix = F.when(F.col("_error").isNull(), F.col("_matrix"))
+    return _once(d, shape=shape, error=F.col("_error"), matrix=matrix).drop("_values", "_kind", "_matrix", "_error")
 
 
 def decode_frame(df: DataFrame, names: Sequence[str], body: str = "body") -> DataFrame:
@@ -106,29 +106,34 @@ def decode_frame(df: DataFrame, names: Sequence[str], body: str = "body") -> Dat
     order does not matter. Errors, first that applies: 'bad_field' (a named
     field missing, repeated or unknown), 'bad_width', 'bad_element', 'empty'.
     """
-    v = F.col("_v") if "_v" in df.columns else parse_body(F.col(body))
-    fields = _get(v, "$.schema.fields", "array<variant>")
-    field_names = F.transform(fields, lambda f: _get(f, "$.name", "string"))
-    rows = _get(v, "$.rows", "array<variant>")
-    out = df.withColumn("_names", field_names).withColumn("_frows", rows)
+    d = df if "_v" in df.columns else _parsed(df, body)
+    given, rows, cells = F.col("_names"), F.col("_rows"), F.col("_cells")
+    d = d.withColumn("_names", _get(F.col("_v"), "$.schema.fields", "array<struct<name:string>>")["name"])
+    d = d.withColumn("_rows", _get(F.col("_v"), "$.rows"))
+    d = d.withColumn("_cells", F.when(F.schema_of_variant(rows).rlike(f"^ARRAY<{NUMBERS}>$"), _get(rows, "$", "array<array<double>>")))
     wanted = F.array(*[F.lit(n) for n in names])
-    names_ok = (F.col("_names").isNotNull() & (F.size("_names") == len(names))
-                & (F.size(F.array_distinct("_names")) == len(names))
-                & (F.size(F.array_intersect("_names", wanted)) == len(names)))
-
-    def cells(r: Column) -> Column:
-        return _get(r, "$", "array<variant>")
-
-    width_ok = F.forall(F.col("_frows"), lambda r: _is_array(r) & (F.size(cells(r)) == F.size("_names")))
-    elems_ok = F.forall(F.col("_frows"), lambda r: _all_numbers(cells(r)))
+    names_ok = (given.isNotNull() & (F.size(given) == len(names)) & (F.size(F.array_distinct(given)) == len(names))
+                & (F.size(F.array_intersect(given, wanted)) == len(names)))
+    # Rows that hold more than numbers are looked at one by one: a wrong width comes before a bad element.
+    loose = _get(rows, "$", "array<variant>")
+    loose_ok = F.forall(loose, lambda r: F.coalesce(F.size(_get(r, "$", "array<variant>")) == len(names), F.lit(False)))
     error = (F.when(~names_ok, F.lit(BAD_FIELD))
-             .when(F.col("_frows").isNull() | ~width_ok, F.lit(BAD_WIDTH))
-             .when(~elems_ok, F.lit(BAD_ELEMENT))
-             .when(F.size("_frows") == 0, F.lit(EMPTY)))
-    positions = [F.array_position(F.col("_names"), n) - 1 for n in names]
-    matrix = F.when(error.isNull(), F.transform(
-        F.col("_frows"), lambda r: F.array(*[_get(F.get(cells(r), p), "$", "double") for p in positions])))
-    return out.withColumn("error", error).withColumn("matrix", matrix).drop("_names", "_frows")
+             .when(_lacks_number(cells), F.when(F.size(loose) == 0, F.lit(EMPTY)).when(loose_ok, F.lit(BAD_ELEMENT)).otherwise(F.lit(BAD_WIDTH)))
+             .when(~F.forall(cells, lambda r: F.size(r) == len(names)), F.lit(BAD_WIDTH)))
+    d = d.withColumn("_places", F.array(*[F.array_position(given, n).cast("int") - 1 for n in names])).withColumn("_error", error)
+    matrix = F.when(F.col("_error").isNull(), F.transform(cells, lambda r: F.transform("_places", lambda p: F.get(r, p))))
+    return _once(d, error=F.col("_error"), matrix=matrix).drop("_names", "_rows", "_cells", "_places", "_error")
+
+
+def decode_bodies(df: DataFrame, names: Sequence[str], body: str = "body") -> DataFrame:
+    """Add ``shape``, ``matrix`` and ``error`` for bodies of any shape; the cells of frames come in the order of ``names``."""
+    d = decode_positional(df, body).withColumnsRenamed({"error": "_other_error", "matrix": "_other_matrix"})
+    is_frame = F.col("shape").eqNullSafe("frame")
+    d = decode_frame(d.withColumn("_v", F.when(is_frame, F.col("_v"))), names, body)
+    return d.withColumns({
+        "error": F.when(is_frame, F.col("error")).otherwise(F.col("_other_error")),
+        "matrix": F.when(is_frame, F.col("matrix")).otherwise(F.col("_other_matrix")),
+    }).drop("_v", "_other_error", "_other_matrix")
 
 
 def explode_rows(df: DataFrame, keep: Sequence[str], matrix: str = "matrix") -> DataFrame:

@@ -62,3 +62,24 @@ def test_encode_keeps_row_order(spark):
     text = spark.createDataFrame([(["Iris Lumen", "Iris Tarda"],)], "a array<string>").select(
         payloads.encode_answers(F.col("a")).alias("t")).first().t
     assert text == '["Iris Lumen","Iris Tarda"]'
+
+
+def test_each_body_is_parsed_once(spark):
+    df = spark.createDataFrame([(1, '{"input":[1,2]}'), (2, _frame(FEATURES, "[[1,2,3,4]]"))], "request_id long, body string")
+    for decoded in (payloads.decode_positional(df), payloads.decode_bodies(df, FEATURES)):
+        kept = decoded.where((F.col("shape") != "frame") & F.col("error").isNull() & (F.size("matrix") == 1))
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1
+        assert [r.matrix for r in kept.collect()] == [[[1.0, 2.0]]]
+
+
+def test_bodies_of_all_shapes_together(spark):
+    # Request bodies made up for the test, including deliberately broken ones.
+    bodies = ["[[1,2],[3]]", _frame(list(reversed(FEATURES)), "[[4,3,2,1]]"), _frame(FEATURES, '[[1,2,3],[1,2,3,"a"]]'),
+              _frame(FEATURES, '[[1,2,3,null]]'), "[1] 2", None, '{"data":{"ndarray":[]}}', '{"input":5}', '{"input":["1.5"]}', "[[12345678901234567890123,0.5]]"]
+    df = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    got = {r.request_id: (r.shape, r.matrix, r.error) for r in payloads.decode_bodies(df, FEATURES).collect()}
+    assert [got[i] for i in range(len(bodies))] == [
+        ("bare", [[1.0, 2.0], [3.0]], None), ("frame", [[1.0, 2.0, 3.0, 4.0]], None), ("frame", None, "bad_width"),
+        ("frame", None, "bad_element"), (None, None, "bad_json"), (None, None, "bad_json"), ("matrix", None, "empty"),
+        ("vector", None, "bad_shape"), ("vector", None, "bad_element"), ("bare", [[12345678901234567890123.0, 0.5]], None)]
