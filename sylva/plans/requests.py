@@ -188,13 +188,9 @@ def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application: body lengths, decoded rows per request and very large batches."""
-    d = decoded(spark, data_dir)
-    frames = payloads.decode_frame(d.where(F.col("shape") == "frame").drop("matrix", "error"), FEATURES)
-    positional = d.where(F.col("shape").isNull() | (F.col("shape") != "frame"))
-    cols = ["request_id", "app_name", "body", "matrix", "error"]
-    both = positional.select(*cols).unionByName(frames.select(*cols))
+    d = payloads.decode_bodies(distinct_requests(spark, data_dir), FEATURES)
     n_rows = F.when(F.col("error").isNull(), F.size("matrix")).otherwise(0)
-    per = both.select("app_name", "body", n_rows.alias("n_rows"))
+    per = d.select("app_name", "body", n_rows.alias("n_rows"))
     return per.groupBy("app_name").agg(
         F.count("*").alias("n_requests"),
         F.count_if(F.col("body").isNull()).alias("n_no_body"),
