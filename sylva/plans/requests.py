@@ -210,11 +210,11 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how far request features moved from the specimens' means, in reference deviations."""
     ref = cleaning.featured_specimens(read_table(spark, data_dir, "specimens"))
     stats = features.fit_scaler(ref, FEATURES)
-    pos = bound_rows(spark, data_dir, keep=["received_at"]).select("received_at", *FEATURES)
-    frames = payloads.explode_rows(decoded_frames(spark, data_dir), ["request_id", "received_at"])
-    frames = payloads.bind_positional(frames.where(F.col("error").isNull()), FEATURES).select(
-        "received_at", *FEATURES)
-    rows = pos.unionByName(frames)
+    # Frames name their cells; a positional row has them if it is four wide and not for the sum model.
+    d = payloads.decode_bodies(distinct_requests(spark, data_dir), CLIENT_ORDER).where(F.col("error").isNull())
+    rows = payloads.explode_rows(d, ["received_at", "app_name", "shape"]).where(
+        (F.col("shape") == "frame") | ((F.col("app_name") != SUM_APP) & (F.size("features") == len(CLIENT_ORDER))))
+    rows = payloads.bind_positional(rows, CLIENT_ORDER)
     seconds = F.unix_micros("received_at") - F.unix_micros(F.lit(DRIFT_ORIGIN).cast("timestamp"))
     week = F.floor(seconds / F.lit(7 * 86400 * 1_000_000)).cast("int")
     long = rows.select(week.alias("week"), F.inline(F.array(*[

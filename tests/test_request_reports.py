@@ -30,3 +30,10 @@ def test_sizes_come_from_one_decoding(spark, folder):
     sizes = requests.request_size_profile(spark, folder)
     assert _parses(sizes) == 1
     assert {r.app_name: (r.n_requests, r.total_rows, r.n_multi) for r in sizes.collect()} == {"flowers": (4, 4, 1), requests.SUM_APP: (1, 1, 0)}
+
+
+def test_drift_comes_from_one_decoding(spark, folder):
+    drift = requests.feature_drift(spark, folder)
+    assert _parses(drift) == 1
+    assert {r.feature: (r.week, r.n, r["mean"], r["shift"]) for r in drift.collect()} == {
+        name: (0, 3, 3.0 + k, 1.0 + k) for k, name in enumerate(FEATURES)}
