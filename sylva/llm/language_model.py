@@ -36,6 +36,8 @@ PART_BITS = 2
 KINDS = 3
 #: Odd factors that mix the bits of hashes.
 MIX, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+#: Takes a product with ``SPREAD`` back to the number it was made from.
+GATHER = np.uint64(pow(int(SPREAD), -1, 1 << 64))
 #: The hash of the token that ends every text; it is also the context of the first word.
 END = np.uint64(0x5851F42D4C957F2D)
 #: How many observations of a context weigh as much as the distribution of the next shorter one.
@@ -49,16 +51,22 @@ _ANSWER = "shard long, block long, answer binary, types long, tokens long"
 
 
 def pack(values: np.ndarray, ascending: bool = False) -> bytes:
-    """Compress an array: differences if it ascends, byte by byte of all values."""
+    """Compress an array: differences if it ascends, byte by byte of all values.
+
+    The lowest bytes may be as good as random and the highest all alike, so each place gets a code of its own.
+    """
     if ascending:
         values = np.diff(values, prepend=values.dtype.type(0))
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    packed = [zstandard.ZstdCompressor(level=1).compress(plane.tobytes()) for plane in planes]
+    return np.array([len(p) for p in packed], np.uint32).tobytes() + b"".join(packed)
 
 
 def unpack(packed: bytes, kind: type, ascending: bool = False) -> np.ndarray:
-    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
-    values = np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    places = np.dtype(kind).itemsize
+    ends = 4 * places + np.cumsum(np.frombuffer(packed, np.uint32, places), dtype=np.int64)
+    planes = [zstandard.ZstdDecompressor().decompress(packed[a:b]) for a, b in zip([4 * places, *ends[:-1]], ends, strict=True)]
+    values = np.ascontiguousarray(np.frombuffer(b"".join(planes), np.uint8).reshape(places, -1).T).view(kind).ravel()
     return np.cumsum(values, dtype=kind) if ascending else values
 
 
@@ -203,13 +211,14 @@ def _grams(words: np.ndarray, lengths: np.ndarray, vocabulary: np.ndarray) -> li
 def _questions(keys: list[np.ndarray], bits: int) -> Iterator[tuple[int, int, np.ndarray]]:
     """Which words, pairs and triples of a block each shard is asked for, always in the same order: shard, kind, places.
 
-    Shards follow from whole keys, so that a frequent context is spread over all of them.
+    Shards follow from whole keys, so that a frequent context is spread over all of them. Each gets one
+    stretch of the spread keys in ascending order: the closer they lie, the less room their differences take.
     """
     for kind, own in enumerate(keys):
         width = bits + PART_BITS * (kind > 0)
-        shard = (own * SPREAD) >> np.uint64(64 - width)
-        order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange((1 << width) + 1, dtype=np.uint64)).tolist()
+        spread = own * SPREAD
+        order = np.argsort(spread)
+        cuts = np.searchsorted(spread[order] >> np.uint64(64 - width), np.arange((1 << width) + 1, dtype=np.uint64)).tolist()
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if a < b:
                 yield k * KINDS + kind, kind, order[a:b]
@@ -228,7 +237,7 @@ def _ask(bits: int):
                 keys = [vocabulary, pairs, triples]
                 train = np.repeat(np.array(row["train"], bool), lengths)
                 counts = [np.bincount(at[train], minlength=len(own)).astype(np.uint32) for own, at in zip(keys, (words, pair, triple), strict=True)]
-                out = [(shard, row["block"], pack(keys[kind][own], ascending=True), pack(counts[kind][own])) for shard, kind, own in _questions(keys, bits)]
+                out = [(shard, row["block"], pack(keys[kind][own] * SPREAD, ascending=True), pack(counts[kind][own])) for shard, kind, own in _questions(keys, bits)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["shard", "block", "keys", "counts"])
 
     return run
@@ -238,7 +247,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come ordered by shard; a shard is answered when all its rows are there."""
 
     def answers(shard: int, rows: list[tuple[int, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
-        keys = np.concatenate([unpack(k, np.uint64, ascending=True) for _, k, _ in rows])
+        keys = np.concatenate([unpack(k, np.uint64, ascending=True) for _, k, _ in rows]) * GATHER
         counts = np.concatenate([unpack(c, np.uint32) for *_, c in rows])
         order = np.argsort(keys[counts > 0])
         keys, counts = keys[counts > 0][order], counts[counts > 0][order]
@@ -248,7 +257,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = shard % KINDS > 0
         trie = GramTrie(keys, counts) if grams else None
         for k, (block, asked, _) in enumerate(rows):
-            asked = unpack(asked, np.uint64, ascending=True)
+            asked = unpack(asked, np.uint64, ascending=True) * GATHER
             if trie:
                 answer = trie.codes_of(asked)
             else:
