@@ -83,10 +83,14 @@ def unfitted_recipe(features: Sequence[str], label: str = "label", profile: Fore
 
 
 def fit_recipe(pipe: Pipeline, rows: DataFrame) -> PipelineModel:
-    """Fit an unfitted recipe; its last stage then names the classes found in ``rows``."""
+    """Fit an unfitted recipe; its last stage then names the classes found in ``rows``.
+
+    The stages are copies. A fitted forest of two classes holds on to its session, which cannot be sent
+    to executors once a query of that session has been observed; a copy does not.
+    """
     model = pipe.fit(rows)
-    back = model.stages[-1].copy().setLabels(signature(model)["class_labels"])
-    return PipelineModel([*model.stages[:-1], back])
+    *stages, back = (stage.copy() for stage in model.stages)
+    return PipelineModel([*stages, back.setLabels(signature(model)["class_labels"])])
 
 
 def signature(model: PipelineModel) -> dict:

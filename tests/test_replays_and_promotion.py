@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from sylva.operators import training
 from sylva.operators.serving import final_replies
 from sylva.plans import promotion, replays
 from sylva.sources.tables import APP_LINKS, APPLICATIONS, FOREST_NODES, MODEL_VERSIONS, REPLIES, REQUESTS, SPECIMENS
@@ -69,3 +70,10 @@ def test_a_candidate_is_registered_only_where_it_is_better(spark, scratch, write
         assert (got.n_train, got.n_test, got.candidate_accuracy) == (120, 80, 1.0)
         # Both are always right, so the live version stays.
         assert tuple(got)[2:4] + tuple(got)[5:] == ((1, 1.0, False, None) if live else (None, None, True, 2))
+
+
+def test_a_forest_of_two_classes_scores_after_an_observed_query(spark):
+    spark.range(3).observe("seen", F.count("*").alias("n")).collect()
+    rows = spark.createDataFrame([(float(k % 2), 1.0, 2.0, k / 7, "long" if k % 2 else "short") for k in range(40)], [*NAMES, "label"])
+    model = training.fit_recipe(training.unfitted_recipe(NAMES), rows)
+    assert model.transform(rows.withColumnRenamed("label", "truth")).where("predicted_label = truth").count() == 40
