@@ -1,7 +1,8 @@
 """Decoding and encoding JSON prediction payloads, one request per row.
 
-Bodies are parsed once into Spark's ``VARIANT`` type, so every shape check,
-element check and cast runs in the JVM. A request is decoded into one
+Positional bodies that hold plain numbers only, nearly all of most logs, are
+read a batch at a time with Arrow. All others are parsed into Spark's ``VARIANT``
+type, with every shape and element check. A request is decoded into one
 matrix (``array<array<double>>``) or one error; rows are exploded only when
 a job needs them one per row, so per-request work (scoring every row of a
 request, packing the answers) needs no shuffle.
@@ -15,6 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,13 @@ NUMBERS = r"ARRAY<(VOID|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d
 BAD_JSON, BAD_SHAPE, BAD_ELEMENT, EMPTY = "bad_json", "bad_shape", "bad_element", "empty"
 BAD_FIELD, BAD_WIDTH = "bad_field", "bad_width"
 
+# Positional bodies of rows with at least one number, each without an exponent and exact as a decimal of 38 digits.
+_NUMBER = r"\s*-?(?:0|[1-9][0-9]{0,16})(?:\.[0-9]{1,21})?\s*"
+_ROW = rf"\s*\[{_NUMBER}(?:,{_NUMBER})*\]\s*"
+_ROWS = rf"\s*\[{_ROW}(?:,{_ROW})*\]\s*"
+_PLAIN = (rf'^(?:json=)?(?:\s*\{{\s*"input"\s*:{_ROW}\}}\s*|\s*\{{\s*"data"\s*:\s*\{{\s*"ndarray"\s*:{_ROWS}\}}\s*\}}\s*|{_ROWS})$'
+          ).replace(r"\s", r"[ \t\r\n]")
+
 
 def _whole(body: Column) -> Column:
     """The body, without one leading ``json=``, parsed as a field of an object.
@@ -58,6 +69,32 @@ def _parsed(df: DataFrame, body: str) -> DataFrame:
     return df.withColumn("_whole", _whole(F.col(body))).withColumn("_v", _value(F.col("_whole"))).drop("_whole")
 
 
+def _split(texts: pa.Array, by: str) -> tuple[np.ndarray, pa.Array]:
+    """How many parts each text has, and all parts."""
+    parts = pc.split_pattern(texts, by)
+    return pc.list_value_length(parts).to_numpy(), parts.flatten()
+
+
+def _lists(lengths: np.ndarray, values: pa.Array, missing: np.ndarray | None = None) -> pa.Array:
+    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, values, mask=None if missing is None else pa.array(missing))
+
+
+def plain_matrices(bodies: pa.Array) -> pa.Array:
+    """The matrix of each positional body that holds plain numbers only; null for any other body."""
+    plain = pc.match_substring_regex(bodies, _PLAIN).fill_null(False)
+    # Such a body has no digits, points or signs but those of its numbers.
+    texts = pc.replace_substring_regex(bodies.filter(plain), r"[^-0-9.,\]]+", "")
+    row_counts, rows = _split(pc.utf8_rtrim(texts, "]"), "],")
+    widths, numbers = _split(rows, ",")
+    # A negative zero is a plain zero, as it is for decimals.
+    values = pc.add(numbers.cast(pa.float64()), 0.0)
+    plain = plain.to_numpy(zero_copy_only=False)
+    lengths = np.zeros(len(bodies), dtype=np.int64)
+    lengths[plain] = row_counts
+    return _lists(lengths, _lists(widths, values), ~plain)
+
+
 def _lacks_number(matrix: Column) -> Column:
     """Whether a matrix is null or has a row or an element that is."""
     return F.coalesce(F.exists(F.flatten(matrix), lambda e: e.isNull()), F.lit(True))
@@ -80,8 +117,13 @@ def decode_positional(df: DataFrame, body: str = "body") -> DataFrame:
     Frames get shape 'frame' and no matrix; decode them with :func:`decode_frame`, or all
     bodies at once with :func:`decode_bodies`.
     """
-    shape, values, kind = F.col("shape"), F.col("_values"), F.col("_kind")
-    d = _parsed(df, body).withColumn("shape", body_shape(F.col("_v")))
+    shape, values, kind, plain = F.col("shape"), F.col("_values"), F.col("_kind"), F.col("_plain")
+    # Spark repeats a deterministic function in each filter and column that uses its result; this one shall run once.
+    read = F.arrow_udf(plain_matrices, "array<array<double>>").asNondeterministic()
+    d = df.withColumn("_plain", read(F.col(body))).withColumn("_other", F.when(plain.isNull(), F.col(body)))
+    d = _parsed(d, "_other").withColumn("shape", F.when(plain.isNull(), body_shape(F.col("_v")))
+                                        .when(F.contains(F.col(body), F.lit('"input"')), F.lit("vector"))
+                                        .when(F.contains(F.col(body), F.lit('"ndarray"')), F.lit("matrix")).otherwise(F.lit("bare")))
     d = d.withColumn("_values", F.when(shape == "vector", _get(F.col("_v"), "$.input"))
                      .when(shape == "matrix", _get(F.col("_v"), "$.data.ndarray")).when(shape == "bare", F.col("_v")))
     # One look at the type of the whole value tells whether it holds numbers only.
@@ -89,14 +131,15 @@ def decode_positional(df: DataFrame, body: str = "body") -> DataFrame:
     d = d.withColumn("_matrix", F.when((shape == "vector") & kind.rlike(f"^{NUMBERS}$"), F.array(_get(values, "$", "array<double>")))
                      .when((shape != "vector") & kind.rlike(f"^ARRAY<{NUMBERS}>$"), _get(values, "$", "array<array<double>>")))
     no_rows = (shape != "vector") & (kind == "ARRAY<VOID>") & (F.size(_get(values, "$", "array<variant>")) == 0)
-    d = d.withColumn("_error", F.when(F.col("_v").isNull(), F.lit(BAD_JSON))
+    d = d.withColumn("_error", F.when(plain.isNotNull(), F.lit(None))
+                     .when(F.col("_v").isNull(), F.lit(BAD_JSON))
                      .when(shape.isNull(), F.lit(BAD_SHAPE))
                      .when(shape == "frame", F.lit(None))
                      .when(~kind.startswith("ARRAY"), F.lit(BAD_SHAPE))
                      .when(no_rows, F.lit(EMPTY))
                      .when(_lacks_number(F.col("_matrix")), F.lit(BAD_ELEMENT)))
-    matrix = F.when(F.col("_error").isNull(), F.col("_matrix"))
-    return _once(d, shape=shape, error=F.col("_error"), matrix=matrix).drop("_values", "_kind", "_matrix", "_error")
+    matrix = F.coalesce(plain, F.when(F.col("_error").isNull(), F.col("_matrix")))
+    return _once(d, shape=shape, error=F.col("_error"), matrix=matrix).drop("_plain", "_other", "_values", "_kind", "_matrix", "_error")
 
 
 def decode_frame(df: DataFrame, names: Sequence[str], body: str = "body") -> DataFrame:

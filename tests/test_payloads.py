@@ -1,3 +1,4 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sylva.operators import payloads
@@ -73,6 +74,21 @@ def test_each_body_is_parsed_once(spark):
         assert [r.matrix for r in kept.collect()] == [[[1.0, 2.0]]]
 
 
+def test_plain_numbers_are_read_without_parsing(spark):
+    # Request bodies made up for the test, including deliberately broken ones.
+    plain = {'{"input":[1,-2.50]}': [[1.0, -2.5]], 'json= { "input" : [ 0.1 , 7 ] } ': [[0.1, 7.0]], "[[1,2],\n[3]]": [[1.0, 2.0], [3.0]],
+             'json={"data":{"ndarray":[[1],[0.00026827760194525485]]}}': [[1.0], [0.00026827760194525485]]}
+    other = {'{"input":[1e3]}': ([[1000.0]], None), '{"input":[]}': ([[]], None), "[[1],[]]": ([[1.0], []], None), '{"input":[01]}': (None, "bad_json"),
+             "[[1]]]": (None, "bad_json"), '{"input":[1]}}': (None, "bad_json"), "[1,2]": (None, "bad_element"), '{"input":[1,null]}': (None, "bad_element"), None: (None, "bad_json")}
+    bodies = [*plain, *other]
+    assert payloads.plain_matrices(pa.array(bodies)).to_pylist() == [*plain.values(), *[None] * len(other)]
+    df = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    got = {r.request_id: (r.matrix, r.error) for r in payloads.decode_positional(df).collect()}
+    assert [got[i] for i in range(len(bodies))] == [*((m, None) for m in plain.values()), *other.values()]
+    zero = payloads.plain_matrices(pa.array(["[[-0.0]]"])).to_pylist()[0][0][0]
+    assert str(zero) == "0.0"
+
+
 def test_bodies_of_all_shapes_together(spark):
     # Request bodies made up for the test, including deliberately broken ones.
     bodies = ["[[1,2],[3]]", _frame(list(reversed(FEATURES)), "[[4,3,2,1]]"), _frame(FEATURES, '[[1,2,3],[1,2,3,"a"]]'),
