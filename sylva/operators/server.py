@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sylva.functions.vectors import vector_sum
 from sylva.operators import payloads, routing
 from sylva.operators.cleaning import FEATURES
-from sylva.operators.forest import VERSION_KEY, feature_order, forest_votes, load_forests, vote_labels
+from sylva.operators.forest import VERSION_KEY, feature_order, forest_labels, load_forests
 from sylva.operators.joins import materialize, small_side
 from sylva.operators.registry import current_versions
 
@@ -40,7 +40,7 @@ class Server:
         forests = load_forests(forest_nodes, model_versions)
         same_features = F.array_sort("feature_names") == F.array_sort(F.array(*[F.lit(n) for n in self.client_order]))
         forests = forests.where(same_features).withColumn("client_places", feature_order(self.client_order))
-        self.votes = forest_votes(forests)
+        self.labels = forest_labels(forests)
         nodes = F.aggregate("trees", F.lit(1), lambda n, t: n + F.size(t["left"]))
         self.models = small_side(
             current_versions(model_versions).select(*VERSION_KEY, "kind").join(forests, VERSION_KEY, "left")
@@ -79,9 +79,9 @@ class Server:
         own_places = F.transform("feature_names", lambda n, k: k)
         places = F.when(F.col("shape") == "frame", F.col("client_places")).otherwise(own_places)
         by_forest = (F.col("status") == ANSWERED) & (F.col("kind") != "sum") & F.col("num_classes").isNotNull()
-        served = served.withColumn("votes", self.votes(F.when(by_forest, F.col("matrix")), places, F.col("model_version")))
+        served = served.withColumn("labels", self.labels(F.when(by_forest, F.col("matrix")), places, F.col("model_version")))
         answers = F.when(F.col("kind") == "sum", F.transform("matrix", lambda r: vector_sum(r).cast("string"))).when(
-            by_forest, vote_labels(F.col("votes")))
+            by_forest, F.col("labels"))
         routed_model = F.col("status").isin(INVALID, ANSWERED)
         return served.select(
             "request_id", "app_name", "status",

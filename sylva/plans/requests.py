@@ -12,7 +12,8 @@ from sylva.functions.vectors import vector_sum
 from sylva.operators import cleaning, features, payloads, routing
 from sylva.operators.batch_model import apply_batch_model as run_batch_model
 from sylva.operators.cleaning import FEATURES
-from sylva.operators.forest import VERSION_KEY, feature_order, forest_votes, load_forest, score_forest, vote_labels
+from sylva.operators.forest import VERSION_KEY, feature_order, forest_labels, load_forest, score_forest
+from sylva.operators.joins import one_per_key
 from sylva.operators.server import REPLY_COLUMNS, Server
 from sylva.sources.storage import job_path, write_snapshot
 from sylva.sources.tables import read_table
@@ -25,7 +26,7 @@ CLIENT_ORDER = FEATURES
 
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request_id: redelivered rows are identical copies."""
-    return read_table(spark, data_dir, "requests").dropDuplicates(["request_id"])
+    return one_per_key(read_table(spark, data_dir, "requests"), "request_id")
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +134,9 @@ def encode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.forall("matrix", lambda r: F.size(r) == len(CLIENT_ORDER)))
     d = d.withColumns({"model_name": F.lit("iris-rf"), "version": F.lit(2)}).join(
         forest.withColumn("places", feature_order(CLIENT_ORDER)), VERSION_KEY)
-    d = d.withColumn("votes", forest_votes(forest)(F.col("matrix"), F.col("places")))
+    d = d.withColumn("labels", forest_labels(forest)(F.col("matrix"), F.col("places")))
     return d.select("request_id", F.size("matrix").cast("int").alias("n_rows"),
-                    payloads.encode_answers(vote_labels(F.col("votes"))).alias("reply"))
+                    payloads.encode_answers(F.col("labels")).alias("reply"))
 
 
 def fit_transform_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
