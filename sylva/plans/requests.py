@@ -118,7 +118,7 @@ def _forest(spark: SparkSession, data_dir: str, name: str, version: int):
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """One class name per bound request row, from iris-rf version 2, features bound by name."""
-    scored = score_forest(bound_rows(spark, data_dir), _forest(spark, data_dir, "iris-rf", 2), CLIENT_ORDER)
+    scored = score_forest(bound_rows(spark, data_dir), _forest(spark, data_dir, "iris-rf", 2), CLIENT_ORDER, labels_only=True)
     return scored.select("request_id", "row_idx", "predicted_label")
 
 
